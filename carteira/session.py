@@ -8,6 +8,7 @@ a fresh sub-folder, so a run never touches files it did not create.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,21 +38,26 @@ def builder(master: str | None = None, app_name: str = "carteira", shuffle_parti
         b = b.master(master)
     for k, v in JOB_SETTINGS.items():
         b = b.config(k, v)
-    b = b.config("spark.ui.enabled", "false")
+    b = b.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when none is configured."""
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared folder for job state, as the session names it in ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local session (``local[...]``)
+    with nothing configured gets a fresh folder of its own, set on the session
+    so that later jobs and ``DataFrame.checkpoint()`` share it.
+    """
+    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set: configure a shared folder for job state")
+        path = tempfile.mkdtemp(prefix="carteira-")
+        spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set: configure a shared folder for job state"
-        )
     return path.rstrip("/")
 
 

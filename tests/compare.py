@@ -13,8 +13,8 @@ TABLES = ["portfolio_raw", "portfolio_refined", "portfolio_payloads", "arrival_e
 SQL_DIR = Path(__file__).resolve().parent.parent / "carteira" / "operators" / "sql"
 
 
-def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+def reference_sql(name: str, folder: Path = SQL_DIR) -> str:
+    return (folder / f"{name}.sql").read_text()
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -35,7 +35,6 @@ def spark():
         # Tests run on one machine, so a fresh local folder stands in for the shared one.
         folder = tempfile.mkdtemp(prefix="carteira-tests-")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set(CHECKPOINT_KEY, folder)
     yield session
 
 
