@@ -25,18 +25,41 @@ OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
 RAW_LAYOUT = ["ano", "mes", "dia", "index_code"]
 
 
+COALESCE_KEY = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+@contextmanager
+def parallel_partition_writes(spark: SparkSession):
+    """Keep every shuffle partition of a partitioned write as its own task.
+
+    Each task writes one file per partition value it holds, so merging small
+    shuffle partitions into one task would make it write every file in turn.
+    Skewed partitions are still split by the rebalance.
+    """
+    previous = spark.conf.get(COALESCE_KEY, None)
+    spark.conf.set(COALESCE_KEY, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(COALESCE_KEY)
+        else:
+            spark.conf.set(COALESCE_KEY, previous)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "parquet", **options) -> None:
     """Replace the ``partition_cols`` partitions present in ``df`` under ``path``."""
     cols = list(partition_cols)
-    (
-        df.hint("rebalance", *cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**options)
-        .partitionBy(*cols)
-        .format(fmt)
-        .save(path)
-    )
+    with parallel_partition_writes(df.sparkSession):
+        (
+            df.hint("rebalance", *cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**options)
+            .partitionBy(*cols)
+            .format(fmt)
+            .save(path)
+        )
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols=("ano", "mes", "dia")) -> DataFrame:

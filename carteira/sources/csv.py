@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from carteira.schemas import REFINED, REFINED_COLUMNS
+from carteira.sinks.partitions import write_partitions
 from carteira.sources import catalog
 
 # Read as NULL only a field that was written empty and unquoted.
@@ -82,15 +83,7 @@ def export_refined_for_analysis(df: DataFrame, path: str) -> None:
 
 def write_csv_partitions(df: DataFrame, path: str, partition_cols=("ano", "mes", "dia")) -> None:
     """Write CSV under partition directories in the table dialect (dynamic overwrite)."""
-    cols = list(partition_cols)
-    (
-        df.hint("rebalance", *cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**TABLE_WRITE)
-        .partitionBy(*cols)
-        .csv(path)
-    )
+    write_partitions(df, path, partition_cols, fmt="csv", **TABLE_WRITE)
 
 
 def create_csv_table(
