@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions.dates import trade_date, utc_date
@@ -48,17 +48,14 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
     snapshot date (from the ano/mes/dia keys) and ticker; its status is
     'missing' (expected from raw, not published), 'extra' (published, not in
     raw) or 'differs' (row counts or any value differ, with the differing
-    columns listed).  Matching keys are not reported.  Value sets per key are
-    bounded by the copies of one ticker in one snapshot.
+    columns listed).  Matching keys are not reported.  Each side is scanned
+    once and reduced to one row per key (value sets per key are bounded by
+    the copies of one ticker in one snapshot); the day-coverage test is a
+    window over the joined keys of each day.
     """
-    published = refined.withColumn("snapshot_date", trade_date())
-    expected = refine_current(raw).withColumn("snapshot_date", F.col("data_pregao"))
-    common = published.select("snapshot_date").distinct().join(
-        expected.select("snapshot_date").distinct(), "snapshot_date"
-    )
-    pub = _side(published.join(common, "snapshot_date", "left_semi"), "published")
-    exp = _side(expected.join(common, "snapshot_date", "left_semi"), "expected")
     keys = ["index_code", "snapshot_date", "codigo_bovespa"]
+    pub = _side(refined.withColumn("snapshot_date", trade_date()), "published")
+    exp = _side(refine_current(raw).withColumn("snapshot_date", F.col("data_pregao")), "expected")
     exp = exp.withColumnsRenamed({k: f"_e_{k}" for k in keys})
     cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys]
     joined = pub.join(exp, cond, "full_outer").select(
@@ -68,6 +65,9 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
         *[F.col(f"published_{c}") for c in VALUE_COLUMNS],
         *[F.col(f"expected_{c}") for c in VALUE_COLUMNS],
     )
+    day = Window.partitionBy("snapshot_date")
+    covered = (F.max(F.col("n_published")).over(day) > 0) & (F.max(F.col("n_expected")).over(day) > 0)
+    joined = joined.where(F.col("snapshot_date").isNotNull()).withColumn("_both", covered).where("_both").drop("_both")
     differing = F.filter(
         F.array(
             *[

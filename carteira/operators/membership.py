@@ -1,9 +1,12 @@
 """Index membership over time: entries, exits and uninterrupted spells.
 
-Work is done on distinct (index, date, ticker) memberships, never on raw
-rows, so copies and corrections cost nothing past the first aggregation.
-The per-index date sequence is a window over distinct (index, date) pairs,
-bounded by the calendar rather than by the table.
+One pass over the refined table collapses it to distinct (index, date,
+ticker) keys (a NULL ticker keeps a snapshot date that has rows but no
+member).  A dense rank over each index's dates numbers its snapshots; the
+window sees distinct memberships only, so its size is bounded by the
+calendar times the index's constituents, never by copies in the table.  A
+ticker's memberships become islands of consecutive sequence numbers.
+Entries and exits are the edges of those islands.
 """
 
 from __future__ import annotations
@@ -12,61 +15,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _memberships(df: DataFrame) -> DataFrame:
-    return (
-        df.where(F.col("codigo_bovespa").isNotNull())
-        .select("index_code", "data_pregao", "codigo_bovespa")
-        .distinct()
-    )
-
-
-def _snapshot_dates(df: DataFrame) -> DataFrame:
-    """Each index's snapshot dates with their sequence number and previous date."""
-    w = Window.partitionBy("index_code").orderBy("data_pregao")
-    return (
+def _islands(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(membership islands with first/last sequence number, snapshot dates with sequence numbers)."""
+    keyed = (
         df.where(F.col("data_pregao").isNotNull())
-        .select("index_code", "data_pregao")
+        .select("index_code", "data_pregao", "codigo_bovespa")
         .distinct()
-        .withColumns({"seq": F.row_number().over(w), "previous_date": F.lag("data_pregao").over(w)})
-    )
-
-
-def index_membership_changes(df: DataFrame) -> DataFrame:
-    """Tickers entering and leaving each index between consecutive snapshot dates."""
-    members = _memberships(df)
-    dates = _snapshot_dates(df).where(F.col("previous_date").isNotNull())
-    keys = ["index_code", "data_pregao", "codigo_bovespa"]
-
-    now = members.join(dates.select("index_code", "data_pregao", "previous_date"), ["index_code", "data_pregao"])
-    entered = now.join(
-        members.withColumnRenamed("data_pregao", "previous_date"),
-        ["index_code", "previous_date", "codigo_bovespa"],
-        "left_anti",
-    ).select(*keys, F.lit("entered").alias("change"))
-
-    before = members.withColumnRenamed("data_pregao", "previous_date").join(
-        dates.select("index_code", "previous_date", "data_pregao"), ["index_code", "previous_date"]
+        .withColumn("seq", F.dense_rank().over(Window.partitionBy("index_code").orderBy("data_pregao")))
     )
-    left = before.join(members, keys, "left_anti").select(*keys, F.lit("left").alias("change"))
-    return entered.unionByName(left)
-
-
-def membership_spells(df: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive index snapshot dates on which a ticker is a member.
-
-    Gaps-and-islands: a ticker's snapshot sequence numbers minus its own row
-    number are constant within a run.
-    """
-    dates = _snapshot_dates(df).select("index_code", "data_pregao", "seq")
-    member_seq = _memberships(df).join(dates, ["index_code", "data_pregao"])
+    dates = keyed.select("index_code", "data_pregao", "seq").distinct()
+    members = keyed.where(F.col("codigo_bovespa").isNotNull())
     w = Window.partitionBy("index_code", "codigo_bovespa").orderBy("seq")
-    return (
-        member_seq.withColumn("_island", F.col("seq") - F.row_number().over(w))
+    islands = (
+        members.withColumn("_island", F.col("seq") - F.row_number().over(w))
         .groupBy("index_code", "codigo_bovespa", "_island")
         .agg(
             F.min("data_pregao").alias("start_date"),
             F.max("data_pregao").alias("end_date"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
             F.count(F.lit(1)).alias("n_snapshots"),
         )
         .drop("_island")
     )
+    return islands, dates
+
+
+def membership_spells(df: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive index snapshot dates on which a ticker is a member."""
+    islands, _ = _islands(df)
+    return islands.select("index_code", "codigo_bovespa", "start_date", "end_date", "n_snapshots")
+
+
+def index_membership_changes(df: DataFrame) -> DataFrame:
+    """Tickers entering and leaving each index between consecutive snapshot dates.
+
+    Each island yields an entry at its first snapshot (unless that is the
+    index's first) and an exit at the snapshot after its last; one join maps
+    those sequence numbers back to dates, and exits past the index's last
+    snapshot find no date and drop out.
+    """
+    islands, dates = _islands(df)
+    edges = F.array(
+        F.when(F.col("first_seq") > 1, F.struct(F.col("first_seq").alias("seq"), F.lit("entered").alias("change"))),
+        F.struct((F.col("last_seq") + 1).alias("seq"), F.lit("left").alias("change")),
+    )
+    events = islands.select("index_code", "codigo_bovespa", F.explode(edges).alias("_e")).where(F.col("_e").isNotNull())
+    return events.select("index_code", "codigo_bovespa", "_e.seq", "_e.change").join(dates, ["index_code", "seq"]).select(
+        "index_code", "data_pregao", "codigo_bovespa", "change"
+    )
