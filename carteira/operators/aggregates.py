@@ -125,11 +125,18 @@ def approx_weight_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def approx_distinct_tickers_per_day(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and HyperLogLog++ estimate of distinct tickers per trade date."""
+def approx_distinct_tickers_per_day(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Rows and a HyperLogLog sketch estimate of distinct tickers per trade date.
+
+    DataSketches HLL keeps small sets as an exact list of hash coupons and
+    switches to registers as they grow (about 1.6% error at lgConfigK 12), so
+    small days are counted exactly; sketches are mergeable partial aggregates.
+    """
     return df.groupBy("data_pregao").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("codigo_bovespa", rsd).alias("n_tickers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("codigo_bovespa", lg_config_k)), F.lit(0))
+        .cast("bigint")
+        .alias("n_tickers"),
     )
 
 
