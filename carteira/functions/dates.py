@@ -16,9 +16,10 @@ def trade_date(ano="ano", mes="mes", dia="dia") -> Column:
     The year must be four digits; month and day one or two digits.  Impossible
     dates (``2025-02-30``) are NULL rather than an error.
     """
-    a, m, d = _col(ano), _col(mes), _col(dia)
-    ok = a.rlike(r"^[0-9]{4}$") & m.rlike(r"^[0-9]{1,2}$") & d.rlike(r"^[0-9]{1,2}$")
-    return F.when(ok, F.try_to_date(F.concat_ws("-", a, m, d), "yyyy-M-d"))
+    # concat_ws skips NULLs, so a missing key leaves fewer than three parts and
+    # fails the gate; the cast itself rejects impossible days.
+    text = F.concat_ws("-", _col(ano), _col(mes), _col(dia))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), text.try_cast("date"))
 
 
 def keys_are_wellformed(ano="ano", mes="mes", dia="dia") -> Column:

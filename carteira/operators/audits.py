@@ -34,10 +34,17 @@ VALUE_COLUMNS = [
 
 
 def _side(df: DataFrame, tag: str) -> DataFrame:
-    """Per (index, snapshot date, ticker): row count and, per value column, its sorted distinct values."""
+    """Per (index, snapshot date, ticker): row count, value fingerprints and sample values.
+
+    A column's fingerprint is the exact sum of the 64-bit hashes of its values
+    over the key's rows: equal multisets give equal sums, and the sums are
+    plain partial aggregates, so no value list is ever gathered.
+    """
     aggs = [F.count(F.lit(1)).alias(f"n_{tag}")]
     for c in VALUE_COLUMNS:
-        aggs.append(F.array_sort(F.collect_set(F.struct(F.col(c).alias("v")))).alias(f"{tag}_{c}"))
+        aggs.append(F.sum(F.xxhash64(F.col(c)).cast("decimal(38,0)")).alias(f"{tag}_{c}"))
+    aggs.append(F.min("percentual_participacao_acao").alias(f"{tag}_weight"))
+    aggs.append(F.min("quantidade_teorica").alias(f"{tag}_quantity"))
     return df.groupBy("index_code", "snapshot_date", "codigo_bovespa").agg(*aggs)
 
 
@@ -48,10 +55,10 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
     snapshot date (from the ano/mes/dia keys) and ticker; its status is
     'missing' (expected from raw, not published), 'extra' (published, not in
     raw) or 'differs' (row counts or any value differ, with the differing
-    columns listed).  Matching keys are not reported.  Each side is scanned
-    once and reduced to one row per key (value sets per key are bounded by
-    the copies of one ticker in one snapshot); the day-coverage test is a
-    window over the joined keys of each day.
+    columns listed; the smallest weight and quantity of each side are shown).
+    Matching keys are not reported.  Each side is scanned once and reduced to
+    one row per key with hash fingerprints of its values; the day-coverage
+    test is a window over the joined keys of each day.
     """
     keys = ["index_code", "snapshot_date", "codigo_bovespa"]
     pub = _side(refined.withColumn("snapshot_date", trade_date()), "published")
@@ -64,6 +71,7 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_expected"), F.lit(0)).alias("n_expected"),
         *[F.col(f"published_{c}") for c in VALUE_COLUMNS],
         *[F.col(f"expected_{c}") for c in VALUE_COLUMNS],
+        "published_weight", "expected_weight", "published_quantity", "expected_quantity",
     )
     day = Window.partitionBy("snapshot_date")
     covered = (F.max(F.col("n_published")).over(day) > 0) & (F.max(F.col("n_expected")).over(day) > 0)
@@ -83,9 +91,6 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
         .when((F.size(differing) > 0) | (F.col("n_published") != F.col("n_expected")), "differs")
     )
 
-    def first(c: str):
-        return F.col(c)[0]["v"]
-
     return (
         joined.withColumn("status", status)
         .where(F.col("status").isNotNull())
@@ -95,10 +100,10 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
             "n_published",
             "n_expected",
             F.when(F.col("status") == "differs", differing).alias("differing_columns"),
-            first("published_percentual_participacao_acao").alias("published_weight"),
-            first("expected_percentual_participacao_acao").alias("expected_weight"),
-            first("published_quantidade_teorica").alias("published_quantity"),
-            first("expected_quantidade_teorica").alias("expected_quantity"),
+            "published_weight",
+            "expected_weight",
+            "published_quantity",
+            "expected_quantity",
         )
     )
 
