@@ -204,3 +204,20 @@ def weight_concentration(df: DataFrame, top: int = 3) -> DataFrame:
             F.sum(share * F.col("_n")).alias("hhi"),
         )
     )
+
+
+def segment_weight_share(df: DataFrame) -> DataFrame:
+    """Per index, trade date and segment: constituents, total weight and share of the index's weight.
+
+    One aggregation per (index, date, segment), then a window over each
+    snapshot's few segment rows for the index total.
+    """
+    keys = ["index_code", "data_pregao"]
+    per_segment = df.groupBy(*keys, "segmento").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(W).alias("segment_weight"),
+    )
+    total = F.sum("segment_weight").over(Window.partitionBy(*keys))
+    return per_segment.withColumn(
+        "share", F.when(total != 0, F.col("segment_weight").cast("double") / total.cast("double"))
+    )

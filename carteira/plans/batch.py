@@ -120,6 +120,10 @@ def weight_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return A.weight_concentration(T.refined(spark, folder))
 
 
+def segment_weight_share(spark: SparkSession, folder: str) -> DataFrame:
+    return A.segment_weight_share(T.refined(spark, folder))
+
+
 # -- series windows -------------------------------------------------------------------------
 
 
