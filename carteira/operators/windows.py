@@ -101,6 +101,22 @@ def quantity_change_events(df: DataFrame) -> DataFrame:
     )
 
 
+def index_rebalance_calendar(df: DataFrame) -> DataFrame:
+    """Per index and trade date, how many constituents changed their theoretical quantity.
+
+    Built on the rebalance events (quantity differs from the ticker's previous
+    observation in the index); dates without a change do not appear.
+    """
+    return (
+        quantity_change_events(df)
+        .groupBy("index_code", "data_pregao")
+        .agg(
+            F.count(F.lit(1)).alias("n_changes"),
+            F.countDistinct("codigo_bovespa").alias("n_tickers"),
+        )
+    )
+
+
 def largest_daily_changes(df: DataFrame, k: int = 20) -> DataFrame:
     """The k largest absolute day-over-day weight changes across all series.
 

@@ -155,6 +155,10 @@ def quantity_change_events(spark: SparkSession, folder: str) -> DataFrame:
     return Wn.quantity_change_events(T.refined(spark, folder))
 
 
+def index_rebalance_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return Wn.index_rebalance_calendar(T.refined(spark, folder))
+
+
 def largest_daily_changes(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return Wn.largest_daily_changes(T.refined(spark, folder), k)
 
