@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from carteira.functions.dates import trade_date, utc_date
 from carteira.operators.refine import refine_current
-from carteira.schemas import REFINED_COLUMNS
 
 
 def late_landings(raw: DataFrame) -> DataFrame:
@@ -106,7 +105,3 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
             "expected_quantity",
         )
     )
-
-
-def refined_columns_only(df: DataFrame) -> DataFrame:
-    return df.select(*REFINED_COLUMNS)

@@ -91,8 +91,3 @@ TABLE_SCHEMAS = {
     "arrival_events": ARRIVAL_EVENTS,
     "quote_pages": QUOTE_PAGES,
 }
-
-
-def ddl(schema: T.StructType) -> str:
-    """Column list for CREATE TABLE, in schema order."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)

@@ -13,7 +13,6 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carteira.functions.dates import keys_are_wellformed
 from carteira.schemas import RAW_FILE

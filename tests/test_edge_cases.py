@@ -310,6 +310,8 @@ def test_partition_registration(spark, scratch):
     catalog.register_partitions(spark, "reg_edge", "raw", keys)
     assert [tuple(r) for r in catalog.list_partitions(spark, "reg_edge", "raw").collect()] == [("2025", "07", "10")]
     assert spark.table("reg_edge.raw").count() == 1
+    assert catalog.table_location(spark, "reg_edge", "raw").rstrip("/").endswith("/raw")
+    assert catalog.table_location(spark, "reg_edge", "missing") is None
     with pytest.raises(ValueError):
         catalog.register_partitions(spark, "reg_edge", "missing", keys)
     with pytest.raises(ValueError):
