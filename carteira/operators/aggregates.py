@@ -161,12 +161,17 @@ def duplicate_snapshot_rows(df: DataFrame) -> DataFrame:
     """
     keys = ["index_code", "codigo_bovespa", "ano", "mes", "dia"]
     distinct_rows = df.groupBy(*REFINED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # One row per (key, trade date) turns the distinct-date count into a plain
+    # count, so no aggregate needs Spark's row-duplicating distinct expansion.
+    per_date = distinct_rows.groupBy(*keys, "data_pregao").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    )
     return (
-        distinct_rows.groupBy(*keys)
+        per_date.groupBy(*keys)
         .agg(
-            F.sum("_copies").alias("n_rows"),
-            F.countDistinct("data_pregao").alias("n_trade_dates"),
-            F.count(F.lit(1)).alias("n_distinct_rows"),
+            F.sum("_rows").alias("n_rows"),
+            F.count("data_pregao").alias("n_trade_dates"),
+            F.sum("_distinct").alias("n_distinct_rows"),
         )
         .where(F.col("n_rows") > 1)
     )
