@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import bpe, exact_dedup, line_dedup, packing, quality_rules
+from carteira.llm import bpe, exact_dedup, line_dedup, near_dedup, packing, quality_rules
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -58,3 +58,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies and the document that stays of each."""
+    return near_dedup.near_duplicates(documents(spark, folder))
