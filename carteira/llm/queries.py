@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import bpe, exact_dedup, line_dedup, near_dedup, packing, quality_rules
+from carteira.llm import bpe, exact_dedup, line_dedup, near_dedup, packing, quality_rules, repeats
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -63,3 +63,15 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies and the document that stays of each."""
     return near_dedup.near_duplicates(documents(spark, folder))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each text without 400-byte strings that also start elsewhere."""
+    found = repeats.find_repeats(documents(spark, folder))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        (F.size("bounds") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -25,8 +25,8 @@ _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_POWERS = np.cumprod(np.full(2 * CHUNK_BYTES, _STEP, dtype=np.uint64))
-_INVERSES = np.cumprod(np.full(2 * CHUNK_BYTES, pow(_STEP, -1, 2**64), dtype=np.uint64))
+POWERS = np.cumprod(np.full(2 * CHUNK_BYTES, _STEP, dtype=np.uint64))
+INVERSES = np.cumprod(np.full(2 * CHUNK_BYTES, pow(_STEP, -1, 2**64), dtype=np.uint64))
 
 
 def flat(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,18 +88,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
         first = starts[done]
         until = int(np.searchsorted(starts, first + CHUNK_BYTES))
         end = starts[until] if until < len(starts) else len(data)
-        if end - first > len(_POWERS):  # one huge word, or a long blank: hash its pieces
+        if end - first > len(POWERS):  # one huge word, or a long blank: hash its pieces
             until = done + 1
             total, scale = 0, 1
             end = starts[until] if until < len(starts) else len(data)
             for at in range(first, end, CHUNK_BYTES):
                 piece = codes[data[at : min(end, at + CHUNK_BYTES)]]
-                total += scale * int((piece * _POWERS[: len(piece)]).sum(dtype=np.uint64))
-                scale = scale * int(_POWERS[CHUNK_BYTES - 1]) % 2**64
+                total += scale * int((piece * POWERS[: len(piece)]).sum(dtype=np.uint64))
+                scale = scale * int(POWERS[CHUNK_BYTES - 1]) % 2**64
             out[done] = total * pow(_STEP, -1, 2**64) % 2**64
         else:
             local = starts[done:until] - first
-            sums = np.add.reduceat(codes[data[first:end]] * _POWERS[: end - first], local)
-            out[done:until] = sums * _INVERSES[local]
+            sums = np.add.reduceat(codes[data[first:end]] * POWERS[: end - first], local)
+            out[done:until] = sums * INVERSES[local]
         done = until
     return mix(out), np.searchsorted(starts, offsets)
