@@ -46,7 +46,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
     A row of fewer than ``WORDS`` words has its whole sequence as one run.
     """
-    words, rows = tx.word_hashes(data, offsets, lower=True)
+    words, rows = tx.word_hashes(data, offsets, tx.LOWER)
     counts = np.diff(rows)
     runs = np.zeros(len(words), dtype=np.uint64)
     for k in range(WORDS):

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import bpe, exact_dedup, line_dedup, near_dedup, packing, quality_rules, repeats
+from carteira.llm import bpe, exact_dedup, language, line_dedup, near_dedup, packing, quality_rules, repeats, resampling, toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -75,3 +75,36 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
         (F.size("bounds") / 2).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _remainder(divisor: int) -> Column:
+    """The document's fold: crc32 of its id as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each text; rows whose fold of three is 1 are held out of training."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(_remainder(3) != 1)
+    model = toxicity.fit(*toxicity.sample_labelled(docs, labels, "doc_id", "text"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each text; rows whose fold of four is 2 are held out of training."""
+    docs = documents(spark, folder)
+    net = language.train(*language.sample_labelled(docs.where(_remainder(4) != 2), "doc_id", "text", "lang"))
+    return language.identify_language(docs, net).select(
+        "doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts drawn by how much they resemble those labelled as good."""
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
+    return resampling.resample(documents(spark, folder), good)

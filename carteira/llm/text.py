@@ -21,12 +21,17 @@ _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_CODES[_SPACE] = 0
-_LOWER_CODES = _BYTE_CODES.copy()
-_LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 
-_STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-POWERS = np.cumprod(np.full(2 * CHUNK_BYTES, _STEP, dtype=np.uint64))
-INVERSES = np.cumprod(np.full(2 * CHUNK_BYTES, pow(_STEP, -1, 2**64), dtype=np.uint64))
+# Hash codes of bytes; a byte of code 0 separates words.
+EXACT = _BYTE_CODES
+LOWER = EXACT.copy()  # A-Z as a-z
+LOWER[65:91] = EXACT[97:123]
+LETTERS = LOWER.copy()  # only letters and bytes beyond ASCII make words
+LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 0
+
+STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+POWERS = np.cumprod(np.full(2 * CHUNK_BYTES, STEP, dtype=np.uint64))
+INVERSES = np.cumprod(np.full(2 * CHUNK_BYTES, pow(STEP, -1, 2**64), dtype=np.uint64))
 
 
 def flat(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +63,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = EXACT) -> tuple[np.ndarray, np.ndarray]:
     """Where each word begins and ends; no word crosses a row's end."""
-    ink = np.append(~_SPACE[data], False)
+    ink = np.append(codes[data] != 0, False)
     joined = ink[1:] & ink[:-1]  # position i and i + 1 belong to one word
     seams = offsets[1:-1] - 1
     joined[seams[(seams >= 0) & (seams < len(data))]] = False
@@ -75,13 +80,12 @@ def gather(begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1]), ends
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = EXACT) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and where each row's words begin among them (n + 1 values).
 
-    ``lower`` treats A-Z as a-z.
+    ``codes`` says which bytes make words and which count as the same.
     """
-    codes = _LOWER_CODES if lower else _BYTE_CODES
-    starts, _ = word_spans(data, offsets)
+    starts, _ = word_spans(data, offsets, codes)
     out = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):
@@ -96,7 +100,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
                 piece = codes[data[at : min(end, at + CHUNK_BYTES)]]
                 total += scale * int((piece * POWERS[: len(piece)]).sum(dtype=np.uint64))
                 scale = scale * int(POWERS[CHUNK_BYTES - 1]) % 2**64
-            out[done] = total * pow(_STEP, -1, 2**64) % 2**64
+            out[done] = total * pow(STEP, -1, 2**64) % 2**64
         else:
             local = starts[done:until] - first
             sums = np.add.reduceat(codes[data[first:end]] * POWERS[: end - first], local)
