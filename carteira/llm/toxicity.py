@@ -115,7 +115,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     good = np.bincount(where, ~toxic[rows], len(names))
     odds = np.log((bad + 0.3) / (toxic.sum() + 0.6)) - np.log((good + 0.3) / ((~toxic).sum() + 0.6))
     # Evidence grows with the odds and the number of texts behind them.
-    evidence = np.where((bad >= max(4, SUPPORT * toxic.sum())) & (odds > 1.5), odds * np.sqrt(bad), 0)
+    evidence = np.where((bad >= max(4, SUPPORT * toxic.sum())) & (odds > LEAST_ODDS), odds * np.sqrt(bad), 0)
     ranked = np.argsort(-evidence, kind="stable")
     ranked = ranked[evidence[ranked] > 0]
     if not len(ranked):
@@ -128,7 +128,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     posterior = posterior.astype(np.float32)
     weights, bias = np.zeros(len(chosen), np.float32), np.float32(-1)
     speed, speed_bias = np.full(len(chosen), 1e-8, np.float32), np.float32(1e-8)
-    for _ in range(300):
+    for _ in range(1000):
         error = 1 / (1 + np.exp(-(x @ weights + bias))) - posterior
         slope, slope_bias = x.T @ error / len(x) + 1e-5 * weights, error.mean()
         speed, speed_bias = speed + slope**2, speed_bias + slope_bias**2
