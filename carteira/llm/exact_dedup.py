@@ -10,7 +10,7 @@ by the text's digest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Slices of one text's copies; also the most rows that meet for one text in the second step.
@@ -25,13 +25,25 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), _LONG_SPACE, " ")
 
 
+# What texts are sorted by first, then in full: it keeps the splitters that Spark samples small.
+LEADING = 48
+
+
+def _runs() -> WindowSpec:
+    """One slice of equal texts each; ranges of the first three columns keep it together."""
+    return Window.partitionBy("head", "code", "slice", "content")
+
+
 def _sorted_slices(rows: DataFrame) -> DataFrame:
     """Rows with ``id`` and ``content`` sorted by content and slice, numbered within each run of equals."""
-    rows = rows.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(SLICES)))
-    run = Window.partitionBy("content", "slice")
+    rows = rows.withColumns({
+        "head": F.substring("content", 1, LEADING),
+        "code": F.xxhash64("content"),
+        "slice": F.pmod(F.xxhash64("id"), F.lit(SLICES)),
+    })
     return (
-        rows.repartitionByRange("content", "slice")
-        .withColumn("place", F.row_number().over(run.orderBy(F.col("id").asc_nulls_last())))
+        rows.repartitionByRange("head", "code", "slice")
+        .withColumn("place", F.row_number().over(_runs().orderBy(F.col("id").asc_nulls_last())))
     )
 
 
@@ -45,10 +57,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     group has no other.  Other columns are dropped.
     """
     rows = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("content"))
-    run = Window.partitionBy("content", "slice")
     marked = (
         _sorted_slices(rows)
-        .withColumn("copies", F.count(F.lit(1)).over(run))
+        .withColumn("copies", F.count(F.lit(1)).over(_runs()))
         .select("id", "slice", "place", "copies", F.unhex(F.sha2("content", 256)).alias("digest"))
         .checkpoint()
     )
