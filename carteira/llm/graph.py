@@ -16,6 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     partial aggregate and the skew join.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.checkpoint()  # every round reads them several times
     seen = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
