@@ -27,13 +27,16 @@ from pyspark.sql import functions as F
 # raw-text elements whose content is never markup.
 _HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
 
+# White space before an attribute; browsers also accept none after a closing quote.
+_GAP = r"""(?:\s+|(?<=["']))"""
+
 # One attribute, in any quoting style.
-_ATTR = r"""\s+[^\s"'>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'=<>`]+))?"""
+_ATTR = _GAP + r"""[^\s"'>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'=<>`]+))?"""
 
 
 def _start_tag(tag: str, attr: str, value: str) -> str:
     t, a, v = (re.escape(x) for x in (tag, attr, value))
-    wanted = rf"""\s+{a}\s*=\s*(?:"(?-i:{v})"|'(?-i:{v})'|(?-i:{v})(?=[\s/>]))"""
+    wanted = rf"""{_GAP}{a}\s*=\s*(?:"(?-i:{v})"|'(?-i:{v})'|(?-i:{v})(?=[\s/>]))"""
     return rf"(?is)<{t}(?:{_ATTR})*?{wanted}(?:{_ATTR})*\s*/?>"
 
 
@@ -79,5 +82,5 @@ def first_element_text(
         )
 
     inner = F.aggregate(pieces, init, step)["text"]
-    text = F.regexp_replace(inner, r"(?s)</?[A-Za-z][^>]*>|<![^>]*>|<\?[^>]*>", "")
+    text = F.regexp_replace(inner, r"""(?s)</?[A-Za-z](?:"[^"]*"|'[^']*'|[^>"'])*>|<![^>]*>|<\?[^>]*>""", "")
     return F.when(found, _unescape_udf()(text))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carteira.functions.dates import trade_date, utc_date
@@ -35,11 +35,15 @@ VALUE_COLUMNS = [
 def _side(df: DataFrame, tag: str) -> DataFrame:
     """Per (index, snapshot date, ticker): row count, value fingerprints and sample values.
 
-    A column's fingerprint is the exact sum of the 64-bit hashes of its values
-    over the key's rows: equal multisets give equal sums, and the sums are
-    plain partial aggregates, so no value list is ever gathered.
+    Copies of a row are counted and then taken once.  A fingerprint is the exact
+    sum of 64-bit hashes over the key's different rows, for each column and for
+    whole rows: equal sets give equal sums, and the sums are plain partial
+    aggregates, so no value list is ever gathered.
     """
-    aggs = [F.count(F.lit(1)).alias(f"n_{tag}")]
+    keys = ["index_code", "snapshot_date", "codigo_bovespa"]
+    df = df.groupBy(*keys, *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    whole = F.xxhash64(*VALUE_COLUMNS).cast("decimal(38,0)")
+    aggs = [F.sum("copies").alias(f"n_{tag}"), F.sum(whole).alias(f"{tag}_row")]
     for c in VALUE_COLUMNS:
         aggs.append(F.sum(F.xxhash64(F.col(c)).cast("decimal(38,0)")).alias(f"{tag}_{c}"))
     aggs.append(F.min("percentual_participacao_acao").alias(f"{tag}_weight"))
@@ -55,13 +59,20 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
     'missing' (expected from raw, not published), 'extra' (published, not in
     raw) or 'differs' (row counts or any value differ, with the differing
     columns listed; the smallest weight and quantity of each side are shown).
-    Matching keys are not reported.  Each side is scanned once and reduced to
-    one row per key with hash fingerprints of its values; the day-coverage
-    test is a window over the joined keys of each day.
+    Matching keys are not reported.  A row published more often than expected
+    but otherwise unchanged differs in its count alone, and values swapped
+    between rows of one key differ without a differing column.  Both sides are
+    reduced to the common days before anything is compared.
     """
     keys = ["index_code", "snapshot_date", "codigo_bovespa"]
-    pub = _side(refined.withColumn("snapshot_date", trade_date()), "published")
-    exp = _side(refine_current(raw).withColumn("snapshot_date", F.col("data_pregao")), "expected")
+    published = refined.withColumn("snapshot_date", trade_date())
+    landed = raw.withColumn("_day", trade_date())
+    days = published.select("snapshot_date").distinct().join(
+        landed.select(F.col("_day").alias("snapshot_date")).distinct(), "snapshot_date"
+    )
+    landed = landed.join(days.select(F.col("snapshot_date").alias("_day")), "_day", "left_semi").select(raw.columns)
+    pub = _side(published.join(days, "snapshot_date", "left_semi"), "published")
+    exp = _side(refine_current(landed).withColumn("snapshot_date", F.col("data_pregao")), "expected")
     exp = exp.withColumnsRenamed({k: f"_e_{k}" for k in keys})
     cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys]
     joined = pub.join(exp, cond, "full_outer").select(
@@ -70,11 +81,9 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_expected"), F.lit(0)).alias("n_expected"),
         *[F.col(f"published_{c}") for c in VALUE_COLUMNS],
         *[F.col(f"expected_{c}") for c in VALUE_COLUMNS],
+        "published_row", "expected_row",
         "published_weight", "expected_weight", "published_quantity", "expected_quantity",
     )
-    day = Window.partitionBy("snapshot_date")
-    covered = (F.max(F.col("n_published")).over(day) > 0) & (F.max(F.col("n_expected")).over(day) > 0)
-    joined = joined.where(F.col("snapshot_date").isNotNull()).withColumn("_both", covered).where("_both").drop("_both")
     differing = F.filter(
         F.array(
             *[
@@ -87,7 +96,7 @@ def refined_raw_reconciliation(refined: DataFrame, raw: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("n_published") == 0, "missing")
         .when(F.col("n_expected") == 0, "extra")
-        .when((F.size(differing) > 0) | (F.col("n_published") != F.col("n_expected")), "differs")
+        .when((F.col("published_row") != F.col("expected_row")) | (F.col("n_published") != F.col("n_expected")), "differs")
     )
 
     return (
