@@ -17,16 +17,18 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = edges.checkpoint()  # every round reads them several times
-    seen = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        smaller = edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
-        tied = smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
-        kept = smaller.select("a", F.col("least").alias("b"))
-        edges = larger.union(tied).union(kept).where("a != b").distinct().checkpoint()
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        seen = state
+        smaller = larger.groupBy("a").agg(F.min("b").alias("least"))
+        tied = larger.join(smaller, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        edges = tied.where("a != b").distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one root, and no root on another."""
+    ends = edges.select(F.explode(F.array(F.struct("a", F.lit(1).alias("up")), F.struct(F.col("b").alias("a"), F.lit(0).alias("up")))).alias("end"))
+    nodes = ends.groupBy("end.a").agg(F.sum("end.up").alias("up"), F.count_if(F.col("end.up") == 0).alias("down"))
+    return nodes.where("up > 1 or (up = 1 and down > 0)").isEmpty()

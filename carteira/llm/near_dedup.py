@@ -121,7 +121,8 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(table: pa.Table) -> pa.Table:
     """A spanning forest of the confirmed links among a block's documents."""
-    table = table.combine_chunks()
+    # In the order of names, so that most links lead to the least node of a group.
+    table = table.sort_by("node").combine_chunks()
     nodes = table["node"].to_pylist()
     data, offsets = tx.flat(table["text"])
     runs, ends = shingle_sets(data, offsets)
