@@ -8,12 +8,15 @@ the first value (which the parser would otherwise ignore) makes it invalid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.schemas import RAW_VALUE_COLUMNS
 
 
+REPEATED_NAMES_KEY = "spark.sql.variant.allowDuplicateKeys"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -23,6 +26,16 @@ def parse_document(text) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
 
 
+def allow_repeated_names(df: DataFrame) -> DataFrame:
+    """Let the session of ``df`` parse objects that repeat a name (the last one counts).
+
+    Such objects are valid JSON, but the parser refuses them unless the session
+    says otherwise, whichever way the session was made.  Returns ``df``.
+    """
+    df.sparkSession.conf.set(REPEATED_NAMES_KEY, "true")
+    return df
+
+
 def is_json(doc: Column) -> Column:
     """The wrapped document holds exactly one JSON value."""
     return doc.isNotNull() & (F.array_size(F.try_variant_get(doc, "$", "array<variant>")) == 1)

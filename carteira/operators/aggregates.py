@@ -156,11 +156,11 @@ def index_weight_totals(df: DataFrame) -> DataFrame:
 def duplicate_snapshot_rows(df: DataFrame) -> DataFrame:
     """Tickers recorded more than once for one index and snapshot day.
 
-    Identical rows are first collapsed with a count (a partial aggregate), so a
-    burst of copies costs one row per distinct value before the second shuffle.
+    The rows are dealt out once by ticker and day; all three aggregates below
+    group by more or the same columns, so none of them shuffles again.
     """
     keys = ["index_code", "codigo_bovespa", "ano", "mes", "dia"]
-    distinct_rows = df.groupBy(*REFINED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = df.repartition(*keys).groupBy(*REFINED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     # One row per (key, trade date) turns the distinct-date count into a plain
     # count, so no aggregate needs Spark's row-duplicating distinct expansion.
     per_date = distinct_rows.groupBy(*keys, "data_pregao").agg(

@@ -2,11 +2,10 @@
 
 One pass over the refined table collapses it to distinct (index, date,
 ticker) keys (a NULL ticker keeps a snapshot date that has rows but no
-member).  A dense rank over each index's dates numbers its snapshots; the
-window sees distinct memberships only, so its size is bounded by the
-calendar times the index's constituents, never by copies in the table.  A
-ticker's memberships become islands of consecutive sequence numbers.
-Entries and exits are the edges of those islands.
+member).  Each index's snapshot dates are numbered on their own, a table
+bounded by the calendar, and joined back.  A ticker's memberships become
+islands of consecutive numbers.  Entries and exits are the edges of those
+islands.
 """
 
 from __future__ import annotations
@@ -17,14 +16,13 @@ from pyspark.sql import functions as F
 
 def _islands(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(membership islands with first/last sequence number, snapshot dates with sequence numbers)."""
-    keyed = (
-        df.where(F.col("data_pregao").isNotNull())
-        .select("index_code", "data_pregao", "codigo_bovespa")
-        .distinct()
-        .withColumn("seq", F.dense_rank().over(Window.partitionBy("index_code").orderBy("data_pregao")))
+    keyed = df.where(F.col("data_pregao").isNotNull()).select("index_code", "data_pregao", "codigo_bovespa").distinct()
+    number = F.row_number().over(Window.partitionBy("index_code").orderBy("data_pregao"))
+    dates = keyed.select("index_code", "data_pregao").distinct().withColumn("seq", number)
+    numbered = dates.withColumnsRenamed({"index_code": "_index", "data_pregao": "_date"})
+    members = keyed.where(F.col("codigo_bovespa").isNotNull()).join(
+        numbered, F.col("index_code").eqNullSafe(F.col("_index")) & (F.col("data_pregao") == F.col("_date"))
     )
-    dates = keyed.select("index_code", "data_pregao", "seq").distinct()
-    members = keyed.where(F.col("codigo_bovespa").isNotNull())
     w = Window.partitionBy("index_code", "codigo_bovespa").orderBy("seq")
     islands = (
         members.withColumn("_island", F.col("seq") - F.row_number().over(w))

@@ -47,11 +47,10 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
 
 
 def top_weights_per_day(df: DataFrame, k: int = 3) -> DataFrame:
-    """The k heaviest constituents of each index on each trade date.
+    """The k heaviest constituents of each index on each trade date; copies take separate ranks.
 
-    Identical rows are collapsed with a count before ranking and expanded
-    again afterwards, so copies take separate ranks without ever sorting
-    more than one row per distinct constituent row of a snapshot.
+    With the plain ``rank <= k`` filter Spark keeps only k rows of each group
+    per task before the one shuffle.
     """
     if k < 1:
         raise ValueError("k must be >= 1")
@@ -59,15 +58,6 @@ def top_weights_per_day(df: DataFrame, k: int = 3) -> DataFrame:
     order = [F.desc(W), F.asc_nulls_first("codigo_bovespa")] + [
         F.asc_nulls_first(c) for c in REFINED_COLUMNS if c not in keys + [W, "codigo_bovespa"]
     ]
-    distinct_rows = (
-        df.where(F.col(W).isNotNull()).groupBy(*REFINED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    w = Window.partitionBy(*keys).orderBy(*order)
-    before = F.coalesce(F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranked = distinct_rows.withColumn("_before", before).where(F.col("_before") < k)
-    rank = F.explode(
-        F.sequence(F.col("_before") + 1, F.least(F.col("_before") + F.col("_copies"), F.lit(k)))
-    )
-    return ranked.select(
-        "index_code", "data_pregao", rank.alias("rank"), "codigo_bovespa", "nome_acao", W
-    ).withColumn("rank", F.col("rank").cast("int"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    ranked = df.where(F.col(W).isNotNull()).withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("index_code", "data_pregao", "rank", "codigo_bovespa", "nome_acao", W)

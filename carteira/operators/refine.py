@@ -104,41 +104,19 @@ def refine_snapshots(raw: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-# Most (index, day) keys broadcast to every task when picking the latest landing;
-# past this many the selection falls back to a window over shuffled rows.
-MAX_BROADCAST_LANDINGS = 2_000_000
-
-
-def current_landings(raw: DataFrame, key_date: Column | None = None) -> DataFrame:
+def current_landings(raw: DataFrame) -> DataFrame:
     """Keep, per index and trade date, the rows of the latest landing.
 
     A later landing of the same index and day is a correction that replaces the
-    earlier file; identical copies landed at that same time all stay.  The
-    latest landing time per (index, day) is a partial aggregate whose size is
-    bounded by the calendar times the number of indexes; after checking that
-    bound it is broadcast and joined, so raw rows are filtered where they are
-    read and never shuffled.  Beyond the bound, a window over rows shuffled by
-    (index, day) does the same.
+    earlier file; identical copies landed at that same time all stay.  Rows read
+    back from a landed folder carry no ``landed_at``: the folder holds one
+    landing per index and day, so all of them are current.  The rows are read
+    once and shuffled once, in groups of a single index-day.
     """
-    d = trade_date() if key_date is None else key_date
-    dated = raw.withColumn("_trade_date", d)
-    latest = dated.groupBy("index_code", "_trade_date").agg(F.max("landed_at").alias("_latest"))
-    if latest.count() <= MAX_BROADCAST_LANDINGS:
-        lat = latest.select(
-            F.col("index_code").alias("_l_index"), F.col("_trade_date").alias("_l_date"), "_latest"
-        )
-        cond = (
-            F.col("index_code").eqNullSafe(F.col("_l_index"))
-            & F.col("_trade_date").eqNullSafe(F.col("_l_date"))
-            & (F.col("landed_at") == F.col("_latest"))
-        )
-        return dated.join(F.broadcast(lat), cond, "left_semi").drop("_trade_date")
-    w = Window.partitionBy("index_code", "_trade_date")
-    return (
-        dated.withColumn("_latest", F.max("landed_at").over(w))
-        .where(F.col("landed_at") == F.col("_latest"))
-        .drop("_trade_date", "_latest")
-    )
+    if "landed_at" not in raw.columns:
+        return raw
+    latest = F.max("landed_at").over(Window.partitionBy("index_code", trade_date()))
+    return raw.withColumn("_latest", latest).where(F.col("landed_at").eqNullSafe(F.col("_latest"))).drop("_latest")
 
 
 def refine_current(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Per-ticker time-series analytics over the refined table.
 
 A series is one ticker inside one index (a NULL ticker forms its own
-series), ordered by trade date with the remaining columns as tie-breakers, so
+series), or what other ``keys`` name, such as the ticker alone, ordered by trade date with the remaining columns as tie-breakers, so
 results are deterministic even when a day was published twice.  All window
 columns share one specification, so Spark plans a single exchange and a
 single sort for any combination of them.  A series holds at most one row per
@@ -20,37 +20,37 @@ from carteira.schemas import REFINED_COLUMNS
 Q = "quantidade_teorica"
 W = "percentual_participacao_acao"
 SERIES_KEYS = ["index_code", "codigo_bovespa"]
-SERIES_ORDER = ["data_pregao"] + [c for c in REFINED_COLUMNS if c not in SERIES_KEYS + ["data_pregao"]]
 
 
-def series_window(keys=SERIES_KEYS, order=SERIES_ORDER):
+def series_window(keys=SERIES_KEYS):
+    order = ["data_pregao"] + [c for c in REFINED_COLUMNS if c not in [*keys, "data_pregao"]]
     return Window.partitionBy(*keys).orderBy(*[F.asc_nulls_first(c) for c in order])
 
 
-def previous(c: str) -> Column:
-    return F.lag(c).over(series_window())
+def previous(c: str, keys=SERIES_KEYS) -> Column:
+    return F.lag(c).over(series_window(keys))
 
 
-def previous_values(df: DataFrame) -> DataFrame:
+def previous_values(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Attach the previous observation's quantity and weight (NULLs passed on)."""
     return df.withColumns(
-        {"quantidade_teorica_anterior": previous(Q), "percentual_participacao_acao_anterior": previous(W)}
+        {"quantidade_teorica_anterior": previous(Q, keys), "percentual_participacao_acao_anterior": previous(W, keys)}
     )
 
 
-def daily_changes(df: DataFrame) -> DataFrame:
+def daily_changes(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Exact differences against the previous observation (not rates)."""
     return df.withColumns(
         {
-            "variacao_quantidade_teorica": F.col(Q) - previous(Q),
-            "variacao_percentual_participacao_acao_anterior": F.col(W) - previous(W),
+            "variacao_quantidade_teorica": F.col(Q) - previous(Q, keys),
+            "variacao_percentual_participacao_acao_anterior": F.col(W) - previous(W, keys),
         }
     )
 
 
-def observation_gaps(df: DataFrame) -> DataFrame:
+def observation_gaps(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Calendar days since the previous observation (0 for a tied date)."""
-    return df.withColumn("intervalo", F.datediff("data_pregao", previous("data_pregao")))
+    return df.withColumn("intervalo", F.datediff("data_pregao", previous("data_pregao", keys)))
 
 
 def _check_periods(n: int) -> None:
@@ -58,7 +58,7 @@ def _check_periods(n: int) -> None:
         raise ValueError(f"moving average needs n >= 1, got {n!r}")
 
 
-def moving_average(df: DataFrame, n: int = 3, column: str = Q, name: str | None = None) -> DataFrame:
+def moving_average(df: DataFrame, n: int = 3, column: str = Q, name: str | None = None, keys=SERIES_KEYS) -> DataFrame:
     """Mean of the non-NULL values among this row and up to n-1 rows before it.
 
     A row frame, not a range of days; partial frames at the start still give a
@@ -66,7 +66,7 @@ def moving_average(df: DataFrame, n: int = 3, column: str = Q, name: str | None
     """
     _check_periods(n)
     name = name or f"media_movel_{column}"
-    return df.withColumn(name, F.avg(column).over(series_window().rowsBetween(1 - n, 0)))
+    return df.withColumn(name, F.avg(column).over(series_window(keys).rowsBetween(1 - n, 0)))
 
 
 def moving_average_weight(df: DataFrame, n: int = 3) -> DataFrame:

@@ -55,7 +55,6 @@ REFINED = T.StructType(
     ]
 )
 REFINED_COLUMNS = [f.name for f in REFINED.fields]
-REFINED_DATA_COLUMNS = [c for c in REFINED_COLUMNS if c not in REFINED_PARTITION_KEYS]
 
 PAYLOADS = T.StructType(
     [

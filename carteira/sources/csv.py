@@ -71,9 +71,10 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**EXPORT_WRITE).csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str = EXPORT_SCHEMA) -> DataFrame:
-    """Read an RFC 4180 export with a header using an explicit schema."""
-    return spark.read.schema(schema).options(**EXPORT_READ).csv(path)
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str | None = EXPORT_SCHEMA) -> DataFrame:
+    """Read an RFC 4180 export with a header; without a schema, types are inferred in a pass of their own."""
+    reader = spark.read.option("inferSchema", "true") if schema is None else spark.read.schema(schema)
+    return reader.options(**EXPORT_READ).csv(path)
 
 
 def export_refined_for_analysis(df: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from carteira.operators import windows as W
+from carteira.operators.refine import refine_current
 from carteira.plans import batch
 from carteira.sources import raw_scan
 from carteira.sources import tables as T
@@ -50,3 +51,19 @@ def test_payload_triage_needs_no_shuffle_and_no_python(spark, sf001):
 def test_quote_pages_send_only_extracted_text_to_python(spark, sf001):
     plan = _plan(batch.quote_price_extraction(spark, sf001))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_current_rows_read_raw_once(spark, sf001):
+    plan = _plan(refine_current(T.raw(spark, sf001)))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
+def test_top_weights_and_duplicates_shuffle_once(spark, sf001):
+    top = _plan(batch.top_weights_per_day(spark, sf001))
+    assert top.count("Exchange hashpartitioning") == 1 and "WindowGroupLimit" in top
+    assert _plan(batch.duplicate_snapshot_rows(spark, sf001)).count("Exchange hashpartitioning") == 1
+
+
+def test_drift_and_rejects_read_their_table_once(spark, sf001):
+    for query in (batch.payload_schema_drift, batch.event_record_rejects):
+        assert _plan(query(spark, sf001)).count("FileScan") == 1

@@ -12,8 +12,11 @@ from carteira.functions.html import first_element_text
 from carteira.functions.urls import decode_form_value
 from carteira.operators import aggregates as A
 from carteira.operators.audits import refined_raw_reconciliation
+from carteira.operators.payloads import triage_payloads
 from carteira.plans import jobs
-from carteira.schemas import PAYLOADS, RAW, REFINED
+from carteira.schemas import ARRIVAL_EVENTS, PAYLOADS, RAW, REFINED
+from carteira.sinks.partitions import write_partitions
+from carteira.sources import tables as T
 
 
 def refined_rows(spark, rows):
@@ -68,3 +71,45 @@ def test_unusual_keys_and_tags(spark):
         first_element_text(F.lit('<div class="a"data-test="instrument-price-last">8</div>')).alias("tight"),
     ).first()
     assert tuple(row) == ("a=1/b%zz c%", "7", "8")
+
+
+def test_notified_landing_replaces_its_whole_day(spark, scratch):
+    """Made-up payload, notification and an older copy of the day that bears a wrong trade date."""
+    at, target = dt.datetime(2025, 7, 10), f"{scratch}/refined"
+    payload = spark.createDataFrame([(1, "I1", at.date(), at, '{"results":[{"cod":"NEW","part":"1,5"}]}')], PAYLOADS)
+    jobs.land_payloads(spark, payload, f"{scratch}/portfolio_raw", f"{scratch}/rejected", f"{scratch}/ledger")
+    old = refined_rows(spark, [("OLD", "1.000", 10)]).withColumn("data_pregao", F.lit(dt.date(2025, 7, 9)))
+    write_partitions(old, target, ["ano", "mes", "dia"])
+    key = "portfolio_raw/ano%3D2025/mes%3D07/dia%3D10/index_code%3DI1/part-0.parquet"
+    event = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"' + key + '"}}}]}'
+    events = spark.createDataFrame([(1, at, event)], ARRIVAL_EVENTS)
+    landed = jobs.read_landed(spark, f"{scratch}/portfolio_raw")
+    got = jobs.refresh_changed_days(spark, events, landed, target, by_index=True).collect()
+    assert [(r["codigo_bovespa"], r["percentual_participacao_acao"], r["data_pregao"]) for r in got] == [("NEW", Decimal("1.500"), at.date())]
+
+
+def test_rejected_rows_are_written_apart(spark, scratch, sf001):
+    raw = T.raw(spark, sf001)
+    passing, quarantined = jobs.write_quarantine(raw, f"{scratch}/raw")
+    assert quarantined.count() > 0 and quarantined.where("reason is null").isEmpty()
+    both = passing.unionByName(quarantined.drop("reason"))
+    assert raw.exceptAll(both).isEmpty() and both.exceptAll(raw).isEmpty()
+    payloads = T.payloads(spark, sf001)
+    usable, rejected = jobs.write_triage(payloads, f"{scratch}/payloads")
+    assert usable.where("status != 'ok'").isEmpty() and rejected.where("status = 'ok'").isEmpty()
+    assert usable.count() + rejected.count() == payloads.count() and rejected.count() > 0
+
+
+def test_object_with_a_repeated_name_is_usable(spark):
+    at = dt.datetime(2025, 7, 10)
+    rows = [(1, "I1", at.date(), at, '{"results":[],"results":[{"cod":"A","cod":"B"}]}')]
+    session = spark.newSession()
+    assert [(r["status"], r["n_results"]) for r in triage_payloads(session.createDataFrame(rows, PAYLOADS)).collect()] == [("ok", 1)]
+
+
+def test_refined_table_with_chosen_partitions(spark, scratch):
+    first, second = refined_rows(spark, [("A", "1.000", 10), ("B", "1.000", 10)]), refined_rows(spark, [("A", "2.000", 10)])
+    for rows in (first, second):
+        table = jobs.publish_refined(spark, rows, "by_name", "refined", f"{scratch}/table", ["data_pregao", "codigo_bovespa"])
+    got = {r["codigo_bovespa"]: r["percentual_participacao_acao"] for r in table.collect()}
+    assert got == {"A": Decimal("2.000"), "B": Decimal("1.000")}
