@@ -50,7 +50,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     counts = np.diff(rows)
     runs = np.zeros(len(words), dtype=np.uint64)
     for k in range(WORDS):
-        runs[: len(words) - k] += words[k:] * _PLACES[k]
+        runs[: max(len(words) - k, 0)] += words[k:] * _PLACES[k]
     for i in np.flatnonzero((counts > 0) & (counts < WORDS)).tolist():
         own = words[rows[i] : rows[i + 1]]
         runs[rows[i]] = (own * _PLACES[: len(own)]).sum(dtype=np.uint64) + _PLACES[WORDS] * np.uint64(len(own))

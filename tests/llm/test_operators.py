@@ -102,6 +102,12 @@ def test_near_copies(docs, texts):
         assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), group[r["doc_id"]]), r["doc_id"]
 
 
+def test_near_copies_among_fewer_words_than_a_run(spark):
+    for text in ("one", "one two", "one two three"):
+        got = near_dedup.near_duplicates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+        assert [tuple(r) for r in got] == [(1, 1, 1, True)]
+
+
 def test_repeated_strings(docs, texts, monkeypatch):
     seen = Counter()
     for _, t in texts:
