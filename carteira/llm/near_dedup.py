@@ -1,6 +1,6 @@
 """Near copies of documents: sketches find candidates, full word sets confirm them.
 
-A document is the set of its distinct runs of ``WORDS`` words.  A SetSketch
+A document is the set of its distinct runs of a few words (``WORDS``, unless told otherwise).  A SetSketch
 register keeps the largest value of ``1 - log_b(h)`` over the set, where h is
 an exponential hash: a truncated minimum on an exponential scale, which merges
 by maximum and agrees between two sets about as often as they overlap.
@@ -36,25 +36,25 @@ SCREEN = 0.66
 BLOCK_ROWS, BLOCK_BYTES = 1000, 8 << 20
 
 _rng = np.random.Generator(np.random.PCG64(7))
-_PLACES = _rng.integers(1, 2**63, WORDS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SEEDS = _rng.integers(1, 2**63, REGISTERS, dtype=np.uint64)
 _FACTORS = _rng.integers(1, 2**62, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of each row's distinct word runs, and their n + 1 offsets.
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of each row's distinct runs of ``size`` words, and their n + 1 offsets.
 
-    A row of fewer than ``WORDS`` words has its whole sequence as one run.
+    A row of fewer words has its whole sequence as one run.
     """
+    places = np.random.Generator(np.random.PCG64(8)).integers(1, 2**63, size + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     words, rows = tx.word_hashes(data, offsets, tx.LOWER)
     counts = np.diff(rows)
     runs = np.zeros(len(words), dtype=np.uint64)
-    for k in range(WORDS):
-        runs[: max(len(words) - k, 0)] += words[k:] * _PLACES[k]
-    for i in np.flatnonzero((counts > 0) & (counts < WORDS)).tolist():
+    for k in range(size):
+        runs[: max(len(words) - k, 0)] += words[k:] * places[k]
+    for i in np.flatnonzero((counts > 0) & (counts < size)).tolist():
         own = words[rows[i] : rows[i + 1]]
-        runs[rows[i]] = (own * _PLACES[: len(own)]).sum(dtype=np.uint64) + _PLACES[WORDS] * np.uint64(len(own))
-    sizes = np.where(counts >= WORDS, counts - WORDS + 1, np.minimum(counts, 1))
+        runs[rows[i]] = (own * places[: len(own)]).sum(dtype=np.uint64) + places[size] * np.uint64(len(own))
+    sizes = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     at, ends = tx.gather(rows[:-1], sizes)
     runs = tx.mix(runs[at])
     for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
@@ -90,12 +90,12 @@ def likely_near(sketch: np.ndarray, size: int, others: np.ndarray, sizes: np.nda
     return likelihoods[1] > likelihoods[0]
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """For each document: id, code of its text, set size, a 128-bit name of the set, and its bands."""
     for batch in batches:
         data, offsets = tx.flat(batch.column(2))
         for i, j in tx.spans(offsets, tx.CHUNK_BYTES):
-            runs, ends = shingle_sets(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+            runs, ends = shingle_sets(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], words)
             sizes = np.diff(ends)
             full = sizes > 0
             names = np.zeros((j - i, 2), dtype=np.uint64)
@@ -119,13 +119,13 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _links(table: pa.Table) -> pa.Table:
+def _links(table: pa.Table, words: int) -> pa.Table:
     """A spanning forest of the confirmed links among a block's documents."""
     # In the order of names, so that most links lead to the least node of a group.
     table = table.sort_by("node").combine_chunks()
     nodes = table["node"].to_pylist()
     data, offsets = tx.flat(table["text"])
-    runs, ends = shingle_sets(data, offsets)
+    runs, ends = shingle_sets(data, offsets, words)
     sizes = np.diff(ends)
     group = np.arange(len(nodes))
     links: list[tuple[bytes, bytes]] = []
@@ -153,11 +153,11 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
     """The group of near copies that each document belongs to.
 
-    Two documents are linked when their sets share at least ``SHARE`` percent
-    of their union; groups are the connected components.  Returns one row per
+    Two documents are linked when their sets of runs of ``words`` words share at
+    least ``SHARE`` percent of their union; groups are the connected components.  Returns one row per
     input row: the id column, ``n_shingles``, ``component_id`` (the smallest id
     in the group) and ``kept`` (whether the document has that id).  Null and
     blank texts have an empty set and are linked with nothing.  Repeated rows
@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = rows.select("id", F.xxhash64("text").alias("code"), "text")
     kind = rows.schema["id"].dataType.simpleString()
     sketched = rows.mapInArrow(
-        _sketched, f"id {kind}, code long, n_shingles long, node binary, bands array<long>"
+        lambda batches: _sketched(batches, words), f"id {kind}, code long, n_shingles long, node binary, bands array<long>"
     ).checkpoint()
 
     # One document stands for all that have its set.
@@ -195,7 +195,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = dealt.withColumn("other", others).select(
         "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text"
     )
-    links = pairs.groupBy("root", "i", "j").applyInArrow(_links, "a binary, b binary")
+    links = pairs.groupBy("root", "i", "j").applyInArrow(lambda table: _links(table, words), "a binary, b binary")
     groups = components(links)
 
     # Back to documents: the smallest id of each component.

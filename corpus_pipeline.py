@@ -18,6 +18,8 @@ from carteira.session import run_dir
 
 # Texts that score as much are rejected.
 TOXIC = 0.7
+# Near copies share most of their runs of so many words; shorter runs also link texts that only share phrases.
+NEAR_WORDS = 5
 
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    return _only(docs, near_dedup.near_duplicates(docs, words=NEAR_WORDS).where("kept"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

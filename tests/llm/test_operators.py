@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from carteira.llm import (
     bpe, exact_dedup, graph, language, line_dedup, near_dedup, packing, quality_rules, repeats, resampling, suffixes, toxicity,
 )
@@ -108,6 +109,15 @@ def test_near_copies_among_fewer_words_than_a_run(spark):
         assert [tuple(r) for r in got] == [(1, 1, 1, True)]
 
 
+def test_near_copies_by_longer_runs_of_words(spark):
+    plain = [f"w{i}" for i in range(80)]
+    # Two changed words leave 69 of 85 runs of four words, but 66 of 86 runs of five.
+    edited = [f"x{i}" if i in (20, 50) else w for i, w in enumerate(plain)]
+    docs = spark.createDataFrame([(1, " ".join(plain)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_dedup.near_duplicates(docs).where("kept").count() == 1
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 2
+
+
 def test_repeated_strings(docs, texts, monkeypatch):
     seen = Counter()
     for _, t in texts:
