@@ -134,6 +134,11 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     for step, anchor in enumerate(ANCHORS):
         runs = _key_runs(rows, anchor, kind, with_bytes=step > 0)
         runs = runs.checkpoint()  # small beside the texts, and read three times
+        if anchor == LENGTH:
+            # The key is the whole string's, so all starts that share it are equal, also within one run.
+            shared = runs.groupBy("key").agg(F.sum("starts").alias("total")).where("total > 1").select("key")
+            found.append(runs.join(shared, "key").select("id", "code", "start", "starts"))
+            break
         extra = ["data"] if step else []
         place = F.struct("id", "code", "start", "starts", *extra)
         distinct = runs.groupBy("key", "digest").agg(
@@ -141,8 +146,6 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
         )
         copied = distinct.where("copies > 1").select("key", "digest")
         found.append(runs.join(copied, ["key", "digest"]).select("id", "code", "start", "starts"))
-        if anchor == LENGTH:
-            break
         variants = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("variants"), F.max("again").alias("again"))
         variants = variants.where("variants > 1 or again").drop("again")
         alike = distinct.join(variants, "key").select("key", "variants", "place.*")

@@ -141,6 +141,16 @@ def test_repeated_strings(docs, texts, monkeypatch):
     assert whole.columns == docs.columns and whole.count() == len(texts)
 
 
+def test_repeated_stretches_of_one_byte(spark, monkeypatch):
+    # Two stretches of different length, and one that only repeats itself.
+    rows = [(1, "a" + "-" * 450 + "b"), (2, "c" + "-" * 600 + "d"), (3, "e" + "_" * 500 + "f"), (4, "g" + "=" * 400 + "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for most in (repeats.MOST_RUNS, 0):
+        monkeypatch.setattr(repeats, "MOST_RUNS", most)
+        got = {r["doc_id"]: r["bounds"] for r in repeats.find_repeats(docs).collect()}
+        assert got == {1: [1, 451], 2: [1, 601], 3: [1, 501], 4: []}
+
+
 def test_suffix_order():
     for data in (b"banana", b"aaaa", b"mississippi", bytes(random.Random(1).choices(b"ab", k=300))):
         order = suffixes.two_stage_sort(np.frombuffer(data, np.uint8), 400)
