@@ -23,8 +23,8 @@ from carteira.llm import text as tx
 # Labelled texts of each class that the model is fitted on, at most.
 SAMPLE = 2500
 VOTERS = 300
-# Share of the toxic texts that a term occurs in at least; rarer ones stand out by chance.
-SUPPORT = 0.02
+# Toxic texts that a term occurs in at least.  A fixed number, so that a language with few toxic texts has voters too.
+SUPPORT = 3
 TERMS = 1200
 # Logarithmic odds that a voter adds at least, and those of a text on which no voter speaks.
 LEAST_ODDS, SILENT_ODDS = 4.0, -3.0
@@ -115,7 +115,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     good = np.bincount(where, ~toxic[rows], len(names))
     odds = np.log((bad + 0.3) / (toxic.sum() + 0.6)) - np.log((good + 0.3) / ((~toxic).sum() + 0.6))
     # Evidence grows with the odds and the number of texts behind them.
-    evidence = np.where((bad >= max(4, SUPPORT * toxic.sum())) & (odds > LEAST_ODDS), odds * np.sqrt(bad), 0)
+    evidence = np.where((bad >= SUPPORT) & (odds > LEAST_ODDS), odds * np.sqrt(bad), 0)
     ranked = np.argsort(-evidence, kind="stable")
     ranked = ranked[evidence[ranked] > 0]
     if not len(ranked):

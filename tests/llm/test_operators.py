@@ -188,6 +188,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(held, toxicity.fit([], np.zeros(0, bool))).count() == 202
 
 
+def test_toxicity_in_a_language_with_few_toxic_texts(spark):
+    rng = random.Random(8)
+    # Invented insults stand for real ones; the second language has 6 of 406 toxic texts.
+    insults = ["blorgface"] * 400 + ["zumpelkopf"] * 6 + [""] * 1600
+    texts = [f"{words(rng, 40)} {insult} {words(rng, 20)}" for insult in insults]
+    model = toxicity.fit(texts, np.array([bool(x) for x in insults]))
+    held = [(i, f"{words(rng, 40)} {x} {words(rng, 20)}") for i, x in enumerate(["blorgface", "zumpelkopf", ""])]
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(spark.createDataFrame(held, "doc_id long, text string"), model).collect()}
+    assert min(scores[0], scores[1]) >= 0.7 > scores[2]
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(6)
     text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
