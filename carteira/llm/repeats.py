@@ -1,15 +1,18 @@
 """Long strings that occur more than once in a corpus, found with suffix arrays and removed.
 
-A string of ``LENGTH`` bytes is repeated if it also starts anywhere else.  Start
+A string of a given length is repeated if it also starts anywhere else.  Start
 positions are dealt out by a key that equal strings share, in runs of
 neighbouring starts.  Runs whose bytes all occur again are known to be repeated
 from a count.  The rest of a key, runs that are alike but not the same, is
 sorted as suffixes in two stages, and neighbours in that order that share
-``LENGTH`` bytes are repeated.
+the whole length are repeated.
 
 A key that very many different runs share (the edge of a passage that stands
 in many documents) is dealt out again by keys of longer strings, down to single
 starts, so no task ever sorts more than a bounded block.
+
+The length is a number of bytes, or of words: then each word is replaced by a
+code of fixed size, so that a number of words is a number of bytes too.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from carteira.llm import suffixes
 from carteira.llm import text as tx
 
 LENGTH = 400
-# Bytes of the strings that give keys, one step after the other; the last is the whole string.
-ANCHORS = (128, 300, 370, 400)
+# Parts of the length that give keys, one step after the other; the last is the whole string.
+ANCHORS = (0.32, 0.75, 0.925, 1)
+# Bytes of a word's code.  Longer words than LONG_WORD stay as they are: scripts without blanks have no others.
+CODE, LONG_WORD = 4, 60
 # Different runs of one key that are sorted together; more are dealt out by the next step.
 MOST_RUNS = 400
 # Bytes that are sorted at once; runs of one key stay together.
@@ -45,7 +50,7 @@ def _binary_flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _key_runs(rows: DataFrame, anchor: int, kind: str, with_bytes: bool) -> DataFrame:
+def _key_runs(rows: DataFrame, length: int, anchor: int, kind: str, with_bytes: bool) -> DataFrame:
     """Runs of starts in ``data``, whose first byte lies at ``base`` of its text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,14 +58,14 @@ def _key_runs(rows: DataFrame, anchor: int, kind: str, with_bytes: bool) -> Data
             if not len(batch):
                 continue
             data, offsets = _binary_flat(batch.column(3))
-            row, start, starts, key, digest, again = suffixes.runs(data, offsets, LENGTH, anchor)
+            row, start, starts, key, digest, again = suffixes.runs(data, offsets, length, anchor)
             owner = pa.array(row)
             base = batch.column(2).to_numpy()[row]
             columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array((base + start).astype(np.int32)),
                        pa.array(starts.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(again)]
             names = ["id", "code", "start", "starts", "key", "digest", "again"]
             if with_bytes:
-                at, ends = tx.gather(offsets[row] + start, starts + LENGTH - 1)
+                at, ends = tx.gather(offsets[row] + start, starts + length - 1)
                 columns.append(pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(row), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[at])]
                 ).cast(pa.binary()))
@@ -70,7 +75,7 @@ def _key_runs(rows: DataFrame, anchor: int, kind: str, with_bytes: bool) -> Data
     return rows.select("id", "code", "base", "data").mapInArrow(cut, RUN.format(kind=kind) + (", data binary" if with_bytes else ""))
 
 
-def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated starts of runs that arrive sorted by key, as spans of neighbouring starts."""
 
     def repeated(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -80,9 +85,9 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, ends = tx.gather(offsets[:-1], starts)
         is_start = np.zeros(len(data), dtype=bool)
         is_start[at] = True
-        order = suffixes.two_stage_sort(data, LENGTH)
+        order = suffixes.two_stage_sort(data, length)
         order = order[is_start[order]]
-        same = suffixes.common_prefixes(data, order, LENGTH) >= LENGTH
+        same = suffixes.common_prefixes(data, order, length) >= length
         found = np.zeros(len(data) + 1, dtype=bool)
         found[order[:-1][same]] = found[order[1:][same]] = True
         # Neighbouring repeated starts of one run.
@@ -104,7 +109,7 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         while len(batch):
             keys = batch.column("key").to_numpy()
-            sizes = np.cumsum(batch.column("starts").to_numpy().astype(np.int64) + LENGTH - 1)
+            sizes = np.cumsum(batch.column("starts").to_numpy().astype(np.int64) + length - 1)
             # The first change of key after the block is full.
             last = held[-1].column("key")[-1].as_py() if held else keys[0]
             turns = np.flatnonzero(np.append(last, keys[:-1]) != keys)
@@ -121,8 +126,8 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from repeated(pa.Table.from_batches(held))
 
 
-def repeated_starts(texts: DataFrame) -> DataFrame:
-    """Spans of start positions whose strings also start elsewhere.
+def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Spans of start positions whose strings of ``length`` bytes also start elsewhere.
 
     ``texts`` has ``id``, ``code`` (a hash of the text, which tells apart rows
     with one id) and ``data`` (the text's bytes).  Returns ``id``, ``code``,
@@ -131,10 +136,10 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     found = []
     rows = texts.withColumn("base", F.lit(0))
-    for step, anchor in enumerate(ANCHORS):
-        runs = _key_runs(rows, anchor, kind, with_bytes=step > 0)
+    for step, part in enumerate(ANCHORS):
+        runs = _key_runs(rows, length, round(part * length), kind, with_bytes=step > 0)
         runs = runs.checkpoint()  # small beside the texts, and read three times
-        if anchor == LENGTH:
+        if part == 1:
             # The key is the whole string's, so all starts that share it are equal, also within one run.
             shared = runs.groupBy("key").agg(F.sum("starts").alias("total")).where("total > 1").select("key")
             found.append(runs.join(shared, "key").select("id", "code", "start", "starts"))
@@ -154,12 +159,12 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
             same = texts["id"].eqNullSafe(wanted["id"]) & (texts["code"] == wanted["code"])
             alike = (
                 texts.join(wanted, same).select(texts["id"], texts["code"], "data", F.explode("runs").alias("run"))
-                .select("id", "code", "run.*", F.expr(f"substring(data, run.start + 1, run.starts + {LENGTH - 1})").alias("data"))
+                .select("id", "code", "run.*", F.expr(f"substring(data, run.start + 1, run.starts + {length - 1})").alias("data"))
             ).dropDuplicates(["id", "code", "start"])
         alike = alike.checkpoint()
         few = alike.where(F.col("variants") <= MOST_RUNS).select("id", "code", "start", "starts", "key", "data")
         ordered = few.repartition("key").sortWithinPartitions("key")
-        found.append(ordered.mapInArrow(_sort_blocks, f"id {kind}, code long, start int, starts int"))
+        found.append(ordered.mapInArrow(lambda batches: _sort_blocks(batches, length), f"id {kind}, code long, start int, starts int"))
         rows = alike.where(F.col("variants") > MOST_RUNS).select("id", "code", F.col("start").alias("base"), "data")
     out = found[0]
     for more in found[1:]:
@@ -173,7 +178,7 @@ def _merged(starts: pd.Series, sizes: pd.Series) -> pd.Series:
 
     def merge(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         order = np.argsort(begins, kind="stable")
-        begins, ends = begins[order], np.maximum.accumulate((begins + sizes + LENGTH - 1)[order])
+        begins, ends = begins[order], np.maximum.accumulate((begins + sizes)[order])
         first = np.append(True, begins[1:] > ends[:-1])
         return np.stack([begins[first], ends[np.append(first[1:], True)]], axis=1).ravel()
 
@@ -191,16 +196,57 @@ def _without(data: pd.Series, bounds: pd.Series) -> pd.Series:
     return pd.Series([d if b is None else cut(d, b) for d, b in zip(data, bounds)], dtype=object)
 
 
-def _with_bounds(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _coded_words(text: bytes) -> tuple[np.ndarray, ...]:
+    """Begin and end of each word, whether it is a long one, and the n + 1 offsets of the words' codes."""
+    begins, ends = tx.word_spans(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    long = ends - begins > LONG_WORD
+    return begins, ends, long, np.append(0, np.cumsum(np.where(long, ends - begins, CODE)))
+
+
+@F.pandas_udf(BinaryType())
+def _word_codes(data: pd.Series) -> pd.Series:
+    """The codes of each text's words, one after another."""
+
+    def code(text: bytes) -> bytes:
+        begins, ends, long, places = _coded_words(text)
+        source, out = np.frombuffer(text, np.uint8), np.empty(places[-1], np.uint8)
+        hashes, _ = tx.word_hashes(source, np.array([0, len(text)]))
+        out[places[:-1][~long, None] + np.arange(CODE)] = hashes[~long].view(np.uint8).reshape(-1, 8)[:, :CODE]
+        sizes = (ends - begins)[long]
+        out[tx.gather(places[:-1][long], sizes)[0]] = source[tx.gather(begins[long], sizes)[0]]
+        return out.tobytes()
+
+    return data.map(code)
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _text_bounds(data: pd.Series, bounds: pd.Series) -> pd.Series:
+    """Begins and ends among the codes as places in the text; words that are covered in part stay."""
+
+    def place(text: bytes, runs: np.ndarray) -> np.ndarray:
+        begins, ends, long, places = _coded_words(text)
+        first, last = np.searchsorted(places, runs[::2], side="right") - 1, np.searchsorted(places, runs[1::2]) - 1
+        skipped, covered = runs[::2] - places[first], runs[1::2] - places[last]
+        left = np.where(long[first] | (skipped == 0), begins[first] + skipped, ends[first])
+        right = np.where(long[last], begins[last] + covered, np.where(covered == CODE, ends[last], begins[last]))
+        return np.stack([left, right], axis=1).ravel()
+
+    return pd.Series([None if b is None else place(d, b) for d, b in zip(data, bounds)], dtype=object)
+
+
+def _with_bounds(docs: DataFrame, id_col: str, text_col: str, words: int | None = None) -> DataFrame:
     """``row`` (all columns), ``id``, ``data`` and ``bounds`` (null if nothing is removed)."""
     data = F.coalesce(docs[text_col].cast("string"), F.lit("")).cast("binary")
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"), data.alias("data"))
     keyed = keyed.withColumn("code", F.xxhash64("data"))
-    spans = repeated_starts(keyed.select("id", "code", "data"))
-    spans = spans.groupBy("id", "code").agg(F.collect_list(F.struct("start", "starts")).alias("spans"))
-    spans = spans.select(F.col("id").alias("of_id"), F.col("code").alias("of_code"), _merged("spans.start", "spans.starts").alias("bounds"))
+    length = CODE * words if words else LENGTH
+    spans = repeated_starts(keyed.select("id", "code", (_word_codes("data") if words else F.col("data")).alias("data")), length)
+    span = F.struct("start", (F.col("starts") + length - 1).alias("size"))
+    spans = spans.groupBy("id", "code").agg(F.collect_list(span).alias("spans"))
+    spans = spans.select(F.col("id").alias("of_id"), F.col("code").alias("of_code"), _merged("spans.start", "spans.size").alias("bounds"))
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("code") == F.col("of_code"))
-    return keyed.join(spans, same, "left").select("row", "id", "data", "bounds")
+    bounds = _text_bounds("data", "bounds") if words else F.col("bounds")
+    return keyed.join(spans, same, "left").select("row", "id", "data", bounds.alias("bounds"))
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -226,8 +272,13 @@ def readable(data: Column) -> Column:
     return F.regexp_replace(F.try_validate_utf8(F.make_valid_utf8(data.cast("string"))), "�", "")
 
 
-def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows with repeated strings cut out of their texts; other columns and untouched texts stay as they are."""
-    rows = _with_bounds(docs, id_col, text_col)
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int | None = None) -> DataFrame:
+    """The rows with repeated strings cut out of their texts; other columns and untouched texts stay as they are.
+
+    Strings are ``LENGTH`` bytes long or, if ``words`` is given, so many words
+    with any white space between them.  Each ``CODE`` bytes of a word of over
+    ``LONG_WORD`` bytes count as a word then.
+    """
+    rows = _with_bounds(docs, id_col, text_col, words)
     text = F.when(F.col("bounds").isNull(), F.col("row")[text_col]).otherwise(readable(_without("data", "bounds")))
     return rows.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

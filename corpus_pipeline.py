@@ -20,6 +20,8 @@ from carteira.session import run_dir
 TOXIC = 0.7
 # Near copies share most of their runs of so many words; shorter runs also link texts that only share phrases.
 NEAR_WORDS = 5
+# Passages of so many words that occur elsewhere too are cut.
+REPEATED_WORDS = 51
 
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -46,8 +48,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without long strings that occur elsewhere too."""
-    return repeats.drop_repeats(docs)
+    """Documents without long passages that occur elsewhere too."""
+    return repeats.drop_repeats(docs, words=REPEATED_WORDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -151,6 +151,16 @@ def test_repeated_stretches_of_one_byte(spark, monkeypatch):
         assert got == {1: [1, 451], 2: [1, 601], 3: [1, 501], 4: []}
 
 
+def test_repeated_passages_by_words(spark):
+    rng = random.Random(9)
+    shared, short, wide = words(rng, 51), words(rng, 50), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(140))
+    rows = [(1, f"one {shared} two"), (2, "three " + shared.replace(" ", "\n") + " four"), (3, f"five {short} six"), (4, f"seven {short} eight"),
+            (5, f"a{wide}b"), (6, f"cd{wide}e"), (7, ""), (8, None)]
+    assert len(shared) < 400
+    got = dict(corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect())
+    assert got == dict(rows) | {1: "one  two", 2: "three  four", 5: "ab", 6: "cde"}
+
+
 def test_suffix_order():
     for data in (b"banana", b"aaaa", b"mississippi", bytes(random.Random(1).choices(b"ab", k=300))):
         order = suffixes.two_stage_sort(np.frombuffer(data, np.uint8), 400)
