@@ -172,17 +172,18 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return out
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _merged(starts: pd.Series, sizes: pd.Series) -> pd.Series:
+def _merge(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Begin and end of each maximal run of removed bytes, one after another."""
+    order = np.argsort(begins, kind="stable")
+    begins, ends = begins[order], np.maximum.accumulate((begins + sizes)[order])
+    first = np.append(True, begins[1:] > ends[:-1])
+    return np.stack([begins[first], ends[np.append(first[1:], True)]], axis=1).ravel()
 
-    def merge(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        order = np.argsort(begins, kind="stable")
-        begins, ends = begins[order], np.maximum.accumulate((begins + sizes)[order])
-        first = np.append(True, begins[1:] > ends[:-1])
-        return np.stack([begins[first], ends[np.append(first[1:], True)]], axis=1).ravel()
 
-    return pd.Series([None if s is None else merge(s, n) for s, n in zip(starts, sizes)], dtype=object)
+@F.pandas_udf(ArrayType(IntegerType()))
+def _merged(starts: pd.Series, sizes: pd.Series) -> pd.Series:
+    """The maximal runs of each text's spans."""
+    return pd.Series([None if s is None else _merge(s, n) for s, n in zip(starts, sizes)], dtype=object)
 
 
 @F.pandas_udf(BinaryType())
@@ -203,9 +204,8 @@ def _coded_words(text: bytes) -> tuple[np.ndarray, ...]:
     return begins, ends, long, np.append(0, np.cumsum(np.where(long, ends - begins, CODE)))
 
 
-@F.pandas_udf(BinaryType())
-def _word_codes(data: pd.Series) -> pd.Series:
-    """The codes of each text's words, one after another."""
+def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text (the third column) as the codes of its words, one after another."""
 
     def code(text: bytes) -> bytes:
         begins, ends, long, places = _coded_words(text)
@@ -216,12 +216,14 @@ def _word_codes(data: pd.Series) -> pd.Series:
         out[tx.gather(places[:-1][long], sizes)[0]] = source[tx.gather(begins[long], sizes)[0]]
         return out.tobytes()
 
-    return data.map(code)
+    for batch in batches:
+        codes = pa.array([code(text.as_py()) for text in batch.column(2)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), codes], ["id", "code", "data"])
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
-def _text_bounds(data: pd.Series, bounds: pd.Series) -> pd.Series:
-    """Begins and ends among the codes as places in the text; words that are covered in part stay."""
+def _text_bounds(data: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
+    """The maximal runs of spans of codes, as places in the text; words that are covered in part stay."""
 
     def place(text: bytes, runs: np.ndarray) -> np.ndarray:
         begins, ends, long, places = _coded_words(text)
@@ -231,7 +233,7 @@ def _text_bounds(data: pd.Series, bounds: pd.Series) -> pd.Series:
         right = np.where(long[last], begins[last] + covered, np.where(covered == CODE, ends[last], begins[last]))
         return np.stack([left, right], axis=1).ravel()
 
-    return pd.Series([None if b is None else place(d, b) for d, b in zip(data, bounds)], dtype=object)
+    return pd.Series([None if s is None else place(d, _merge(s, n)) for d, s, n in zip(data, starts, sizes)], dtype=object)
 
 
 def _with_bounds(docs: DataFrame, id_col: str, text_col: str, words: int | None = None) -> DataFrame:
@@ -239,13 +241,17 @@ def _with_bounds(docs: DataFrame, id_col: str, text_col: str, words: int | None
     data = F.coalesce(docs[text_col].cast("string"), F.lit("")).cast("binary")
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"), data.alias("data"))
     keyed = keyed.withColumn("code", F.xxhash64("data"))
-    length = CODE * words if words else LENGTH
-    spans = repeated_starts(keyed.select("id", "code", (_word_codes("data") if words else F.col("data")).alias("data")), length)
+    texts, length = keyed.select("id", "code", "data"), LENGTH
+    if words:
+        # Written once, so that no task codes words and looks for repeats at the same time.
+        kind = texts.schema["id"].dataType.simpleString()
+        texts, length = texts.mapInArrow(_with_codes, f"id {kind}, code long, data binary").checkpoint(), CODE * words
     span = F.struct("start", (F.col("starts") + length - 1).alias("size"))
-    spans = spans.groupBy("id", "code").agg(F.collect_list(span).alias("spans"))
-    spans = spans.select(F.col("id").alias("of_id"), F.col("code").alias("of_code"), _merged("spans.start", "spans.size").alias("bounds"))
+    spans = repeated_starts(texts, length).groupBy("id", "code").agg(F.collect_list(span).alias("spans"))
+    found = F.col("spans") if words else _merged("spans.start", "spans.size")
+    spans = spans.select(F.col("id").alias("of_id"), F.col("code").alias("of_code"), found.alias("found"))
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("code") == F.col("of_code"))
-    bounds = _text_bounds("data", "bounds") if words else F.col("bounds")
+    bounds = _text_bounds("data", "found.start", "found.size") if words else F.col("found")
     return keyed.join(spans, same, "left").select("row", "id", "data", bounds.alias("bounds"))
 
 
