@@ -73,6 +73,30 @@ def moving_average_weight(df: DataFrame, n: int = 3) -> DataFrame:
     return moving_average(df, n, W)
 
 
+def ticker_timeline(df: DataFrame, periodo: int = 3) -> DataFrame:
+    """Each ticker's days over all indexes: mean weight and quantity, their change, the gap and the moving average.
+
+    The rows of a ticker's day are reduced to one before the windows, which are
+    keyed by the ticker alone.  Means are rounded half up, to 7 places for weight
+    and 4 for quantity; changes and the average over up to ``periodo`` days are
+    taken from the rounded means.
+    """
+    _check_periods(periodo)
+    weight, quantity = "media_percentual_participacao_acao", "media_quantidade_teorica"
+    days = df.where(F.col("codigo_bovespa").isNotNull() & F.col("data_pregao").isNotNull()).groupBy("codigo_bovespa", "data_pregao").agg(
+        F.countDistinct("index_code").alias("n_indexes"), F.avg(W).alias(weight), F.avg(Q).alias(quantity)
+    )
+    series = Window.partitionBy("codigo_bovespa").orderBy("data_pregao")
+    average = F.avg(quantity).over(series.rowsBetween(1 - periodo, 0))
+    return days.select(
+        "*",
+        (F.col(weight) - F.lag(weight).over(series)).alias("variacao_percentual_participacao_acao"),
+        (F.col(quantity) - F.lag(quantity).over(series)).alias("variacao_quantidade_teorica"),
+        F.datediff("data_pregao", F.lag("data_pregao").over(series)).alias("intervalo"),
+        average.cast("decimal(22,4)").alias("media_movel_quantidade_teorica"),
+    )
+
+
 def band_transitions(df: DataFrame) -> DataFrame:
     """Rows whose quantity band differs from the previous observation's band."""
     band = band_of(F.col(Q))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carteira.operators import aggregates as A
-from carteira.operators import audits, events, membership, payloads, quotes, ranking, refine
+from carteira.operators import audits, composition, events, history, membership, payloads, quotes, ranking, refine, register
 from carteira.operators import windows as Wn
 from carteira.schemas import REFINED_COLUMNS
 from carteira.sources import tables as T
@@ -48,11 +48,6 @@ def refine_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return refine.refine_snapshots(T.raw(spark, folder))
 
 
-def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    _, failing = refine.split_quarantine(T.raw(spark, folder))
-    return failing
-
-
 def quantity_bands(spark: SparkSession, folder: str) -> DataFrame:
     return refine.quantity_bands(T.refined(spark, folder))
 
@@ -124,6 +119,10 @@ def segment_weight_share(spark: SparkSession, folder: str) -> DataFrame:
     return A.segment_weight_share(T.refined(spark, folder))
 
 
+def ticker_register(spark: SparkSession, folder: str) -> DataFrame:
+    return register.ticker_register(T.refined(spark, folder))
+
+
 # -- series windows -------------------------------------------------------------------------
 
 
@@ -167,6 +166,10 @@ def accumulated_weight_check(spark: SparkSession, folder: str) -> DataFrame:
     return Wn.accumulated_weight_check(T.refined(spark, folder))
 
 
+def ticker_timeline(spark: SparkSession, folder: str, periodo: int = 3) -> DataFrame:
+    return Wn.ticker_timeline(T.refined(spark, folder), periodo)
+
+
 # -- rankings -------------------------------------------------------------------------------
 
 
@@ -197,6 +200,14 @@ def membership_spells(spark: SparkSession, folder: str) -> DataFrame:
     return membership.membership_spells(T.refined(spark, folder))
 
 
+def index_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return composition.index_turnover(T.refined(spark, folder))
+
+
+def index_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return composition.index_overlap(T.refined(spark, folder))
+
+
 # -- audits -----------------------------------------------------------------------------------
 
 
@@ -208,11 +219,12 @@ def refined_raw_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.refined_raw_reconciliation(T.refined(spark, folder), T.raw(spark, folder))
 
 
-# -- payloads -------------------------------------------------------------------------------
+def missing_snapshot_days(spark: SparkSession, folder: str) -> DataFrame:
+    tables = T.raw(spark, folder), T.refined(spark, folder), T.payloads(spark, folder)
+    return history.missing_snapshot_days(*tables)
 
 
-def triage_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.triage_payloads(T.payloads(spark, folder))
+# -- payloads -------------------------------------------------------------------------------
 
 
 def ingest_snapshot_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.options(**EXPORT_READ).csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read an RFC 4180 export knowing only its header: every column as text, an empty field as NULL or ``''``."""
+    return spark.read.options(**EXPORT_READ).csv(path)
+
+
 def export_refined_for_analysis(df: DataFrame, path: str) -> None:
     """Export refined rows in the column order the analysis expects."""
     export_csv(df.select(*REFINED_COLUMNS), path)

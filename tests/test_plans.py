@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import re
 
+from carteira.functions.dates import trade_date
 from carteira.operators import windows as W
+from carteira.operators.history import repaired_history
+from carteira.operators.payloads import triage_payloads
 from carteira.operators.refine import refine_current
 from carteira.plans import batch
+from carteira.schemas import RAW
 from carteira.sources import raw_scan
 from carteira.sources import tables as T
+from carteira.streaming.jobs import rows_of_dates
 
 
 def _plan(df) -> str:
@@ -44,7 +49,7 @@ def test_raw_directory_check_is_a_partition_filter(spark, sf001, scratch):
 
 
 def test_payload_triage_needs_no_shuffle_and_no_python(spark, sf001):
-    plan = _plan(batch.triage_payloads(spark, sf001))
+    plan = _plan(triage_payloads(T.payloads(spark, sf001)))
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -67,3 +72,17 @@ def test_top_weights_and_duplicates_shuffle_once(spark, sf001):
 def test_drift_and_rejects_read_their_table_once(spark, sf001):
     for query in (batch.payload_schema_drift, batch.event_record_rejects):
         assert _plan(query(spark, sf001)).count("FileScan") == 1
+
+
+def test_arrivals_read_only_the_directories_of_their_dates(spark, sf001, scratch):
+    T.raw(spark, sf001).limit(500).write.partitionBy("ano", "mes", "dia").parquet(f"{scratch}/raw")
+    landed = spark.read.schema(RAW).parquet(f"{scratch}/raw")
+    day = landed.select(trade_date().alias("day")).first()["day"]
+    rows = rows_of_dates(landed, [day])
+    text = _formatted(rows)
+    # The whole condition prunes directories; nothing is left to filter by row.
+    assert re.search(r"PartitionFilters: \[[^\]]*RLIKE", text) and ") Filter" not in text
+
+
+def test_repairing_shuffles_each_snapshot_once(spark, sf001):
+    assert _plan(repaired_history(T.refined(spark, sf001))).count("Exchange") == 1
