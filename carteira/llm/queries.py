@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import bpe, exact_dedup, language, line_dedup, near_dedup, packing, quality_rules, repeats, resampling, toxicity
+from carteira.llm import (
+    bpe, exact_dedup, language, line_dedup, manifest, near_dedup, packing, quality_rules, repeats, resampling, search, token_files, toxicity,
+)
+from carteira.session import run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -108,3 +111,32 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Texts drawn by how much they resemble those labelled as good."""
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
     return resampling.resample(documents(spark, folder), good)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that resemble each benchmark item most, by their words."""
+    index = search.build_index(documents(spark, folder))
+    return search.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def token_files_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as files of token ids, and return where each document lies in them."""
+    path = f"{run_dir(spark, 'tokens')}/orc"
+    token_files.write_tokens(documents(spark, folder), path, tokenizer_spec())
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", token_files.tokens_crc32("tokens").alias("ids_crc32"))
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in the dataset's manifest, and whether it still holds.
+
+    Some documents, chosen by their id, get a wrong length before the check, to
+    show that a change is found.
+    """
+    docs = documents(spark, folder)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf, now = (manifest.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")) for n in (F.col("n_chars"), changed))
+    proofs = manifest.prove_documents(docs.select("doc_id", "lang", leaf.alias("leaf"), now.alias("now")))
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), manifest.folded(F.col("now"), F.col("path")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
