@@ -19,6 +19,8 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice, repeat
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -29,10 +31,11 @@ from tokenizers import Tokenizer
 
 from carteira.llm import text as tx
 
-# Pieces of words whose tokens a worker remembers between batches.
-CACHED_PIECES = 400_000
+# Pieces of words whose tokens a worker remembers between batches, and those that stay when there are more:
+# the first ones, as common words come early.
+CACHED_PIECES, KEPT_PIECES = 200_000, 60_000
 # Text handled per array step, and so the size of an output batch.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
 # Letters of the pieces that are merged together as one matrix.
 MATRIX_WIDTHS = (8, 16, 32)
 
@@ -57,11 +60,13 @@ class Encoder:
     def __init__(self, spec: str):
         model = json.loads(spec)
         vocabulary: dict[str, int] = model["model"]["vocab"]
-        self.library = Tokenizer.from_str(spec)
         self.vocabulary, self.suffix = vocabulary, model["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.plain = json.dumps(_PLAIN_SPLIT) in spec
+        # The library only normalises and splits here, so it needs no vocabulary of its own.
+        without = model["model"] | {"vocab": {}, "merges": []}
+        self.library = Tokenizer.from_str(json.dumps(model | {"model": without, "added_tokens": [], "post_processor": None}))
 
         self.size = max([*vocabulary.values(), *self.special.values()]) + 1
         self.names = np.full(self.size, "", dtype=object)
@@ -94,11 +99,13 @@ class Encoder:
         self.search.add_word("\n", -2)
         self.search.make_automaton()
         self.sound = np.zeros(self.size, dtype=np.int8)  # 1: the token's own text encodes to it alone, -1: it doesn't
-        self.forget()
+        self.known: dict[str, int] = {"\n": 0}
+        self.pool, self.sizes = np.zeros(0, np.int32), np.zeros(1, np.int32)
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {"\n": 0}
-        self.pool, self.sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        self.known = dict(islice(self.known.items(), KEPT_PIECES))
+        self.sizes = self.sizes[: len(self.known)].copy()
+        self.pool = self.pool[: self.sizes.sum()].copy()
 
     # -- merging -------------------------------------------------------------
 
@@ -225,7 +232,7 @@ class Encoder:
         if not pieces:
             return
         found = self.search.iter_long((_END + "\n").join(pieces) + _END + "\n")
-        ids = np.fromiter((t for _, t in found), np.int64)
+        ids = np.fromiter(map(itemgetter(1), found), np.int64)
         stops = np.flatnonzero(ids == -2) - np.arange(len(pieces))
         ids = ids[ids != -2]
         owner = np.repeat(np.arange(len(pieces)), np.diff(stops, prepend=0))
@@ -248,7 +255,7 @@ class Encoder:
 
     def remember(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.pool, self.sizes = [np.concatenate([*self.pool, ids])], [np.concatenate([*self.sizes, sizes])]
+        self.pool, self.sizes = np.append(self.pool, ids.astype(np.int32)), np.append(self.sizes, sizes.astype(np.int32))
 
     # -- words and texts -----------------------------------------------------
 
@@ -305,13 +312,16 @@ class Encoder:
         pieces = self.split(words, ends[1:])
         if len(self.known) > CACHED_PIECES:
             self.forget()
-        new = list({p: None for p in pieces if p not in self.known})
+        used = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(used < 0)
+        missing = [pieces[i] for i in unknown.tolist()]
+        new = list(dict.fromkeys(missing))
         special = [p for p in new if p[0] == "\n"]
         self.learn([p for p in new if p[0] != "\n"] if special else new)
         self.remember(special, np.array([self.special[p[1:]] for p in special], np.int64), np.ones(len(special), np.int64))
+        used[unknown] = np.fromiter(map(self.known.__getitem__, missing), np.int64, len(missing))
 
-        used = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        (pool,), (sizes,) = self.pool, self.sizes
+        pool, sizes = self.pool, self.sizes.astype(np.int64)
         at, ends = tx.gather((np.cumsum(sizes) - sizes)[used], sizes[used])
         of_words, ids = np.append(0, ends[np.flatnonzero(used == 0) + 1]), pool[at]
         at, ends = tx.gather(of_words[where], np.diff(of_words)[where])

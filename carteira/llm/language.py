@@ -21,7 +21,7 @@ from carteira.llm import text as tx
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
-# Texts of each language that the network is trained on, at most, and windows of one text.
+# Texts of each language that the network is trained on, at most, and windows drawn from each of them.
 SAMPLE, SAMPLE_WINDOWS = 600, 4
 # Windows that pass through the network together.
 BATCH = 256
@@ -82,7 +82,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6) -> Network:
     )
     if not texts:
         return net
-    data, offsets = tx.flat(pa.array([t.encode()[: WINDOW * SAMPLE_WINDOWS].decode(errors="ignore") for t in texts], pa.string()))
+    data, offsets = tx.flat(pa.array(texts, pa.string()))
     windows, row = cut_windows(data, offsets)
     wanted = np.array([languages.index(x) for x in labels])[row]
     net.training = True
@@ -118,15 +118,19 @@ def train(texts: list[str], labels: list[str], epochs: int = 6) -> Network:
 
 
 def sample_labelled(docs: DataFrame, id_col: str, text_col: str, lang_col: str, size: int = SAMPLE) -> tuple[list[str], list[str]]:
-    """At most ``size`` texts of each language, the same ones in every run."""
+    """Windows of at most ``size`` texts of each language, the same ones in every run.
+
+    They lie anywhere in the whole text, so texts that open alike teach no wrong language.
+    """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    ranked = known.select(
-        F.col(lang_col).alias("lang"), F.substring(text_col, 1, WINDOW * SAMPLE_WINDOWS).alias("text"), F.xxhash64(id_col).alias("order")
-    )
+    room = F.greatest(F.length(text_col) - WINDOW, F.lit(0)) + 1
+    windows = F.array(*[F.substr(text_col, F.pmod(F.xxhash64(id_col, F.lit(k)), room).cast("int") + 1, F.lit(WINDOW)) for k in range(SAMPLE_WINDOWS)])
+    ranked = known.select(F.col(lang_col).alias("lang"), windows.alias("windows"), F.xxhash64(id_col).alias("order"))
     # An aggregate keeps the first ones of each language in every task, so no language is gathered whole.
     nth = F.pmod("order", F.lit(size))
-    rows = ranked.groupBy("lang", nth.alias("slot")).agg(F.min(F.struct("order", "text")).alias("first")).orderBy("lang", "slot").collect()
-    return [r["first"]["text"] for r in rows], [r["lang"] for r in rows]
+    rows = ranked.groupBy("lang", nth.alias("slot")).agg(F.min(F.struct("order", "windows")).alias("first")).orderBy("lang", "slot").collect()
+    drawn = [(w, r["lang"]) for r in rows for w in r["first"]["windows"]]
+    return [w for w, _ in drawn], [lang for _, lang in drawn]
 
 
 def identify_language(docs: DataFrame, net: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,8 +1,8 @@
 """Repeated passages of lines, removed across the whole corpus.
 
 Every three consecutive lines are hashed as one window.  A window that occurs
-again, in the same text or any other, keeps its first occurrence; the lines
-that later occurrences cover are merged and removed.
+again, in the same text or any other, keeps the lines of its first occurrence;
+the lines that only later occurrences cover are merged and removed.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Texts without the lines of windows that occurred before.
 
     Returns one row per input row: the id column, ``n_lines``, ``n_removed``
-    and ``text``.  The first occurrence is the one with the smallest id, then
-    the smallest place.  Texts under three lines with words stay as they are,
+    and ``text``.  The first occurrence is the one with the smallest id (a null
+    id comes first), then the smallest place; its lines stay even where a later
+    one overlaps them, so four equal lines leave three.  Texts under three lines with words stay as they are,
     and a null text stays null.  Rows that repeat both id and text are one
     document read twice and keep the same lines.  Other columns are dropped.
     """
@@ -41,20 +42,22 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.slice(lines, F.lit(1), F.greatest(F.size(lines) - (WINDOW - 1), F.lit(0))),
         lambda x, i: F.unhex(F.md5(F.concat_ws("\n", x, *[F.get(lines, i + k) for k in range(1, WINDOW)]))),
     ))
-    windows = rows.select(
-        F.coalesce("id", F.lit(0)).alias("id"), "code", F.posexplode(digests).alias("place", "digest")
-    )
+    windows = rows.select("id", "code", F.posexplode(digests).alias("place", "digest"))
 
     here = F.struct("id", "code", "place")
     first = windows.groupBy("digest").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = windows.join(first, "digest").where(here > F.col("first"))
-    places = later.groupBy("id", "code").agg(F.collect_set("place").alias("places"))
+    repeated = windows.join(first, "digest").withColumn("later", here > F.col("first"))
+    places = repeated.groupBy("id", "code").agg(
+        F.collect_set(F.when(F.col("later"), F.col("place"))).alias("places"), F.collect_set(F.when(~F.col("later"), F.col("place"))).alias("kept")
+    ).where("size(places) > 0").withColumnsRenamed({"id": "of_id", "code": "of_code"})
 
-    same = (F.coalesce(rows["id"], F.lit(0)) == places["id"]) & (rows["code"] == places["code"])
-    joined = rows.join(places, same, "left").select(rows["id"], "text", "places", _lines(F.col("text")).alias("lines"))
-    covered = bind(_inked(F.col("lines")), lambda inked: F.array_distinct(
-        F.flatten(F.transform("places", lambda p: F.slice(inked, p + 1, WINDOW)))
-    ))
+    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("code") == F.col("of_code"))
+    joined = rows.join(places, same, "left").select("id", "text", "places", "kept", _lines(F.col("text")).alias("lines"))
+
+    def lines_of(inked: Column, windows: str) -> Column:
+        return F.array_distinct(F.flatten(F.transform(windows, lambda p: F.slice(inked, p + 1, WINDOW))))
+
+    covered = bind(_inked(F.col("lines")), lambda inked: F.array_except(lines_of(inked, "places"), lines_of(inked, "kept")))
     marked = joined.withColumn("covered", F.when(F.col("places").isNotNull(), covered))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
     return marked.select(

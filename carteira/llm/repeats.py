@@ -50,29 +50,35 @@ def _binary_flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _key_runs(rows: DataFrame, length: int, anchor: int, kind: str, with_bytes: bool) -> DataFrame:
-    """Runs of starts in ``data``, whose first byte lies at ``base`` of its text."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            data, offsets = _binary_flat(batch.column(3))
-            row, start, starts, key, digest, again = suffixes.runs(data, offsets, length, anchor)
-            owner = pa.array(row)
-            base = batch.column(2).to_numpy()[row]
+def _cut_runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int, with_bytes: bool) -> Iterator[pa.RecordBatch]:
+    """Runs of starts in ``data`` (the fourth column), whose first byte lies at ``base`` of its text.
+
+    Neighbouring runs overlap in almost all of their bytes, so what comes out is
+    many times as large as what goes in; it is handed on for a little text at a time.
+    """
+    for batch in batches:
+        data, offsets = _binary_flat(batch.column(3))
+        for i, j in tx.spans(offsets, tx.CHUNK_BYTES):
+            piece, bounds = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+            row, start, starts, key, digest, again = suffixes.runs(piece, bounds, length, anchor)
+            owner = pa.array(row + i)
+            base = batch.column(2).to_numpy()[row + i]
             columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array((base + start).astype(np.int32)),
                        pa.array(starts.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(again)]
             names = ["id", "code", "start", "starts", "key", "digest", "again"]
             if with_bytes:
-                at, ends = tx.gather(offsets[row] + start, starts + length - 1)
+                at, ends = tx.gather(bounds[row] + start, starts + length - 1)
                 columns.append(pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(row), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[at])]
+                    pa.large_binary(), len(row), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(piece[at])]
                 ).cast(pa.binary()))
                 names.append("data")
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return rows.select("id", "code", "base", "data").mapInArrow(cut, RUN.format(kind=kind) + (", data binary" if with_bytes else ""))
+
+def _key_runs(rows: DataFrame, length: int, anchor: int, kind: str, with_bytes: bool) -> DataFrame:
+    """``_cut_runs`` of all rows."""
+    schema = RUN.format(kind=kind) + (", data binary" if with_bytes else "")
+    return rows.select("id", "code", "base", "data").mapInArrow(lambda batches: _cut_runs(batches, length, anchor, with_bytes), schema)
 
 
 def _sort_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -137,7 +143,7 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     found = []
     rows = texts.withColumn("base", F.lit(0))
     for step, part in enumerate(ANCHORS):
-        runs = _key_runs(rows, length, round(part * length), kind, with_bytes=step > 0)
+        runs = _key_runs(rows, length, round(part * length), kind, with_bytes=0 < step < len(ANCHORS) - 1)
         runs = runs.checkpoint()  # small beside the texts, and read three times
         if part == 1:
             # The key is the whole string's, so all starts that share it are equal, also within one run.

@@ -20,6 +20,8 @@ from carteira.llm import text as tx
 
 # Hash buckets of words and pairs.
 BUCKETS = 1 << 14
+# Texts that the model of the wanted kind is counted on, at most.
+SAMPLE = 5000
 # Cells of one histogram in the search for the last chosen sum, and rows that are ranked exactly at its end.
 CELLS, LAST_ROWS = 4096, 5000
 
@@ -85,25 +87,26 @@ def resample(
     """Importance weights, and a sample of ``share`` of the texts drawn by them.
 
     ``wanted`` holds the ids of texts of the target kind.  Returns one row per
-    input row: the id column, ``log_weight`` (per word or pair, times the root
-    of their number, so that long texts don't outweigh all others) and
-    ``chosen``.  Null and empty texts have weight 0 and are drawn like
-    others.  The noise depends on id, text and ``seed`` alone, so a repeated
+    input row: the id column, ``log_weight`` (the logarithm of the ratio of the
+    text's probabilities) and ``chosen``.  The wanted kind is counted on at most
+    ``SAMPLE`` of these texts, the same ones in every run, so their ids fit into
+    every task and no text is shuffled; everything else covers all rows.  Null
+    and empty texts have a ratio of 1 and are drawn like others.  The noise depends on id, text and ``seed`` alone, so a repeated
     run draws the same texts.  Other columns are dropped.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    marks = wanted.select(F.col(wanted.columns[0]).alias("id"), F.lit(True).alias("wanted")).distinct()
-    everything, target = bucket_counts(rows.join(marks, "id", "left"))
+    known = wanted.select(F.col(wanted.columns[0]).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
+    everything, target = bucket_counts(rows.join(F.broadcast(known.withColumn("wanted", F.lit(True))), "id", "left"))
     ratio = np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((everything + 1) / (everything.sum() + BUCKETS))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tx.flat(batch.column(1))
-            sums, sizes = np.zeros(len(batch)), np.zeros(len(batch))
+            sums = np.zeros(len(batch))
             for i, j in tx.spans(offsets, tx.CHUNK_BYTES):
                 buckets, row = _buckets(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                sums[i:j], sizes[i:j] = np.bincount(row, ratio[buckets], j - i), np.bincount(row, minlength=j - i)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sums / np.sqrt(np.maximum(sizes, 1)))], ["id", "noise", "log_weight"])
+                sums[i:j] = np.bincount(row, ratio[buckets], j - i)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sums)], ["id", "noise", "log_weight"])
 
     uniform = (F.pmod(F.xxhash64("id", "text", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     kind = rows.schema["id"].dataType.simpleString()

@@ -1,9 +1,9 @@
 """Toxicity scores learned by weak supervision.
 
-Voters are the words, and the beginnings of words, that stand out in toxic
+Voters are words, and beginnings of words, that stand out in toxic or in clean
 texts of a labelled sample: a lexicon, and patterns that catch inflected forms.
-A generative label model estimates from the votes alone how accurate each voter
-is and which voters repeat each other, and gives every sampled text a
+Some say much, others little.  A generative label model estimates how accurate
+each voter is and which voters repeat each other, and gives every sampled text a
 posterior.  A linear classifier over words and beginnings is trained on those
 posteriors and scores all texts.
 """
@@ -22,12 +22,16 @@ from carteira.llm import text as tx
 
 # Labelled texts of each class that the model is fitted on, at most.
 SAMPLE = 2500
+# Bytes of a text that the model is fitted on, at most; texts of any length are scored.
+LONGEST = 1 << 16
 VOTERS = 300
-# Toxic texts that a term occurs in at least.  A fixed number, so that a language with few toxic texts has voters too.
+# Texts that a term occurs in at least.  A fixed number, so that a language with few toxic texts has voters too.
 SUPPORT = 3
 TERMS = 1200
-# Logarithmic odds that a voter adds at least, and those of a text on which no voter speaks.
-LEAST_ODDS, SILENT_ODDS = 4.0, -3.0
+# Logarithmic odds that a voter has at least in the labelled sample, and those of a text on which no voter speaks.
+LEAST_ODDS, SILENT_ODDS = 3.5, -3.0
+# Texts that the labelled sample's rates count for when a voter's accuracy is estimated.
+PRIOR = 100.0
 # Voters whose votes correlate more, within a class, say the same thing; words of one language correlate less.
 SAME_VOTE = 0.6
 # Bytes of a word that make its beginnings.
@@ -79,29 +83,33 @@ def _dense(rows: np.ndarray, terms: np.ndarray, chosen: np.ndarray, count: int)
     return out
 
 
-def label_model(votes: np.ndarray, steps: int = 25) -> np.ndarray:
-    """Posterior probability of each text, from binary votes alone.
+def label_model(votes: np.ndarray, known: np.ndarray, toxic_share: float, steps: int = 25) -> np.ndarray:
+    """Posterior probability of each text, from binary votes.
 
-    Expectation maximisation over how often each voter speaks in either class;
-    a silent voter abstains, since most words belong to one language.  Voters
-    that agree more than their accuracies explain share one vote: each counts
-    in inverse proportion to its correlations with the others.
+    Expectation maximisation over how often each voter speaks in toxic and in
+    clean texts; ``known`` holds first estimates of both rates, by row.  A silent
+    voter abstains, since most words belong to one language, and a text without
+    votes counts as clean.  Voters that agree more than their accuracies explain
+    share one vote: each counts in inverse proportion to its correlations with
+    the others.  The sample may hold more toxic texts than a corpus does, so the
+    result assumes ``SILENT_ODDS`` instead of the sample's own share.
     """
-    heard = votes.any(axis=1)
-    votes = votes.astype(np.float32)
-    posterior = np.where(heard, 0.9, 0.02).astype(np.float32)
+    votes, heard = votes.astype(np.float32), votes.any(axis=1)
+    rates, share = known, np.ones(votes.shape[1])
     for _ in range(steps):
+        evidence = votes @ (share * np.log(rates[0] / rates[1]))
+        odds = np.where(heard, evidence + np.log(toxic_share / (1 - toxic_share)), SILENT_ODDS)
+        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        toxic_share = np.clip(posterior.mean(), 0.001, 0.999)
         weight = np.stack([posterior, 1 - posterior])
-        rates = (weight @ votes + 0.05) / (weight.sum(axis=1, keepdims=True) + 1)
+        rates = (weight @ votes + PRIOR * known) / (weight.sum(axis=1, keepdims=True) + PRIOR)
         rest = votes - np.outer(posterior, rates[0]) - np.outer(1 - posterior, rates[1])
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
         correlation = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
         np.fill_diagonal(correlation, 0)
         share = 1 / (1 + np.where(correlation > SAME_VOTE, correlation, 0).sum(axis=1))
-        # Voters were picked for their precision: each says at least LEAST_ODDS more about toxic texts.
-        odds = votes @ (share * np.maximum(np.log(rates[0] / rates[1]), LEAST_ODDS)) + SILENT_ODDS
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return posterior
+    odds = votes @ (share * np.log(rates[0] / rates[1])) + SILENT_ODDS
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> Model:
@@ -113,15 +121,17 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     names, where = np.unique(terms, return_inverse=True)
     bad = np.bincount(where, toxic[rows], len(names))
     good = np.bincount(where, ~toxic[rows], len(names))
-    odds = np.log((bad + 0.3) / (toxic.sum() + 0.6)) - np.log((good + 0.3) / ((~toxic).sum() + 0.6))
+    known = np.stack([(bad + 0.3) / (toxic.sum() + 0.6), (good + 0.3) / ((~toxic).sum() + 0.6)])
+    odds = np.log(known[0] / known[1])
     # Evidence grows with the odds and the number of texts behind them.
-    evidence = np.where((bad >= SUPPORT) & (odds > LEAST_ODDS), odds * np.sqrt(bad), 0)
+    behind = np.where(odds > 0, bad, good)
+    evidence = np.where((behind >= SUPPORT) & (np.abs(odds) > LEAST_ODDS), np.abs(odds) * np.sqrt(behind), 0)
     ranked = np.argsort(-evidence, kind="stable")
     ranked = ranked[evidence[ranked] > 0]
     if not len(ranked):
         return none
-    voters = np.sort(names[ranked[:VOTERS]])
-    posterior = label_model(_dense(rows, terms, voters, len(texts)))
+    voters = np.sort(ranked[:VOTERS])
+    posterior = label_model(_dense(rows, terms, names[voters], len(texts)), known[:, voters], toxic.mean())
 
     chosen = np.sort(names[ranked[:TERMS]])
     x = _dense(rows, terms, chosen, len(texts))
@@ -137,13 +147,13 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, size: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """At most ``size`` texts of each class, the same ones in every run."""
-    known = labels.where("toxic in (0, 1)").select(F.col(id_col).alias("of_id"), "toxic").distinct()
+    """At most ``size`` texts of each class of at most ``LONGEST`` bytes, the same ones in every run."""
+    known = labels.where("toxic in (0, 1)").select(F.col(id_col).alias("of_id"), (F.col("toxic") == 1).alias("label")).distinct()
     order = F.xxhash64("of_id", F.lit(1))
-    picked = known.where("toxic = 1").orderBy(order).limit(size).union(known.where("toxic = 0").orderBy(order).limit(size))
-    rows = docs.join(F.broadcast(picked), docs[id_col] == picked["of_id"]).select(docs[text_col].alias("text"), "toxic")
-    rows = rows.where("text is not null").collect()
-    return [r["text"] for r in rows], np.array([r["toxic"] == 1 for r in rows], dtype=bool)
+    picked = known.where("label").orderBy(order).limit(size).union(known.where("not label").orderBy(order).limit(size))
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(picked), F.col("id") == F.col("of_id"))
+    rows = rows.where(F.octet_length("text") <= LONGEST).select("text", "label").collect()
+    return [r["text"] for r in rows], np.array([r["label"] for r in rows], dtype=bool)
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

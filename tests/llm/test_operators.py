@@ -186,6 +186,36 @@ def test_repeated_lines(spark):
     assert got == {1: (0, "a\nb\nc\nd"), 2: (3, "x\n\ny"), 3: (0, "a\nb"), 4: (0, None), 5: (3, "p\nq\nr"), 6: (0, "")}
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_repeated_lines_equal_a_plain_version(spark, kind):
+    rng = random.Random(5)
+    passages = [[words(rng, 3) for _ in range(rng.randint(2, 6))] for _ in range(4)] + [["same"] * 5]
+    rows = []
+    for i in range(40):
+        lines = [line for _ in range(rng.randint(0, 4)) for line in rng.choice(passages) + [rng.choice(["", " ", words(rng, 2)])]]
+        rows.append((i, "\n".join(lines)))
+    rows += [(50, None), (51, ""), (52, "\n".join(words(rng, 1) for _ in range(20_000))), (None, rows[3][1])]
+    rows = [(i if i is None or kind == "long" else f"{i:03}", t) for i, t in rows]
+
+    windows = {}
+    ordered = sorted(range(len(rows)), key=lambda r: (rows[r][0] is not None, rows[r][0]))
+    split = [(rows[r][1] or "").split("\n") for r in range(len(rows))]
+    inked = [[n for n, line in enumerate(lines) if line.strip()] for lines in split]
+    for r in ordered:
+        for place in range(len(inked[r]) - 2):
+            own = inked[r][place : place + 3]
+            windows.setdefault(tuple(split[r][n] for n in own), []).append((r, own))
+    stay, go = {(r, n) for found in windows.values() if len(found) > 1 for r, own in found[:1] for n in own}, set()
+    for found in windows.values():
+        go |= {(r, n) for r, own in found[1:] for n in own}
+    expected = {
+        i: None if t is None else "\n".join(line for n, line in enumerate(split[r]) if (r, n) not in go - stay) for r, (i, t) in enumerate(rows)
+    }
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, f"doc_id {kind}, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected
+    assert all(r["n_removed"] == r["n_lines"] - (len(r["text"].split("\n")) if r["text"] else 0) for r in got if r["text"])
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     # Invented insults stand for real ones.
@@ -209,6 +239,41 @@ def test_toxicity_in_a_language_with_few_toxic_texts(spark):
     assert min(scores[0], scores[1]) >= 0.7 > scores[2]
 
 
+def test_label_model_weighs_accuracy_and_repetition():
+    rng = np.random.default_rng(3)
+    toxic = np.arange(4000) % 10 == 0
+
+    def voter(in_toxic, in_clean):
+        return rng.random(4000) < np.where(toxic, in_toxic, in_clean)
+
+    twin = voter(0.5, 0.01)
+    votes = np.stack([twin, twin, voter(0.5, 0.01), voter(0.5, 0.4), voter(0.02, 0.5)], axis=1)
+    known = np.stack([(votes[toxic].sum(axis=0) + 0.3) / (toxic.sum() + 0.6), (votes[~toxic].sum(axis=0) + 0.3) / ((~toxic).sum() + 0.6)])
+    posterior = toxicity.label_model(votes, known, 0.1)
+
+    def of(*speaking):
+        return posterior[(votes == np.isin(np.arange(5), speaking)).all(axis=1)].mean()
+
+    assert of() < of(3) < 0.5  # a poor voter alone makes no text toxic
+    assert of(0, 1) < 0.9 < of(0, 1, 2)  # twins count once, two that agree by themselves count twice
+    assert of(2, 4) < of(2)  # a voter for clean texts speaks against the others
+
+
+def test_labels_beside_a_column_of_their_name(spark):
+    # Made-up texts.
+    docs = spark.createDataFrame([(i, "vile words" if i % 2 else "kind words", 7) for i in range(20)] + [(99, "x" * 70_000, 7)], "doc_id long, text string, toxic int")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as toxic")
+    found, toxic = toxicity.sample_labelled(docs, labels, "doc_id", "text")
+    assert sorted(zip(found, toxic.tolist())) == [("kind words", False)] * 10 + [("vile words", True)] * 10
+
+
+def test_training_windows_come_from_whole_texts(spark):
+    docs = spark.createDataFrame([(i, "a" * 5000 + "b" * 5000, "en") for i in range(30)], "doc_id long, text string, lang string")
+    windows, _ = language.sample_labelled(docs, "doc_id", "text", "lang")
+    assert len(windows) > 60 and all(len(w) == language.WINDOW for w in windows)
+    assert 0.3 < sum("b" in w for w in windows) / len(windows) < 0.7
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(6)
     text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
@@ -248,3 +313,48 @@ def test_hashes_do_not_depend_on_place():
     data, offsets = tx.flat(pa.array(["one two", "two  one", None, "x" * 3 + " two"]))
     hashes, rows = tx.word_hashes(data, offsets)
     assert rows.tolist() == [0, 2, 4, 4, 6] and hashes[0] == hashes[3] and hashes[1] == hashes[2] == hashes[5]
+
+
+def test_runs_are_handed_on_in_small_parts(monkeypatch):
+    monkeypatch.setattr(tx, "CHUNK_BYTES", 1 << 14)
+    data = [random.Random(i).randbytes(1000) for i in range(300)]
+    batch = pa.record_batch([range(300), range(300), pa.array([0] * 300, pa.int32()), data], ["id", "code", "base", "data"])
+    for anchor, with_bytes in ((300, True), (370, True), (400, False)):
+        parts = list(repeats._cut_runs(iter([batch]), 400, anchor, with_bytes))
+        assert sum(p.column("starts").to_numpy().sum() for p in parts) == 300 * 601
+        # A run of few starts holds hundreds of bytes; where single starts are told apart by hashes, none are needed.
+        assert max(p.nbytes for p in parts) < 100 * tx.CHUNK_BYTES
+        assert ("data" in parts[0].schema.names) == with_bytes
+
+
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_PIECES", 40)
+    monkeypatch.setattr(bpe, "KEPT_PIECES", 15)
+    own, library, rng = bpe.Encoder(tokenizer_spec()), bpe.Tokenizer.from_str(tokenizer_spec()), random.Random(8)
+    for _ in range(12):
+        text = words(rng, 30) + " <|endoftext|> the of and"
+        ids, _ = own.encode(*tx.flat(pa.array([text])))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(own.known) < 40 + 80
+
+
+def test_weights_are_the_plain_ratio_of_both_models(spark, docs, texts):
+    good = [0, 1, 2, 26, 999]
+    got = resampling.resample(docs, spark.createDataFrame([(i,) for i in good], "doc_id long"), share=0.5).collect()
+
+    def buckets(text):
+        hashes = [int(tx.word_hashes(*tx.flat(pa.array([w])), tx.LOWER)[0][0]) for w in WORD.findall(text or "")]
+        pairs = [int(tx.mix(np.array([(3 * a + b) % 2**64], np.uint64))[0]) for a, b in zip(hashes, hashes[1:])]
+        return [h >> 50 for h in hashes + pairs]
+
+    held = [(i, buckets(t)) for i, t in texts]
+    everything, wanted = Counter(b for _, own in held for b in own), Counter(b for i, own in held if i in good for b in own)
+
+    def chance(counts, bucket):
+        return np.log((counts[bucket] + 1) / (counts.total() + resampling.BUCKETS))
+
+    expected = sorted((str(i), float(sum(chance(wanted, b) - chance(everything, b) for b in own))) for i, own in held)
+    weights = sorted((str(r["doc_id"]), r["log_weight"]) for r in got)
+    assert [i for i, _ in weights] == [i for i, _ in expected]
+    assert [w for _, w in weights] == pytest.approx([w for _, w in expected], abs=1e-4)
+    assert sum(r["chosen"] for r in got) == round(len(texts) / 2)
