@@ -30,8 +30,8 @@ SUPPORT = 3
 TERMS = 1200
 # Logarithmic odds that a voter has at least in the labelled sample, and those of a text on which no voter speaks.
 LEAST_ODDS, SILENT_ODDS = 3.5, -3.0
-# Texts that the labelled sample's rates count for when a voter's accuracy is estimated.
-PRIOR = 100.0
+# Weight of the labels' rates, beside those estimated from all votes, in a voter's accuracy.
+PRIOR = 1.0
 # Voters whose votes correlate more, within a class, say the same thing; words of one language correlate less.
 SAME_VOTE = 0.6
 # Bytes of a word that make its beginnings.
@@ -95,14 +95,14 @@ def label_model(votes: np.ndarray, known: np.ndarray, toxic_share: float, steps:
     result assumes ``SILENT_ODDS`` instead of the sample's own share.
     """
     votes, heard = votes.astype(np.float32), votes.any(axis=1)
-    rates, share = known, np.ones(votes.shape[1])
+    rates, share, prior = known, np.ones(votes.shape[1]), PRIOR * len(votes)
     for _ in range(steps):
         evidence = votes @ (share * np.log(rates[0] / rates[1]))
         odds = np.where(heard, evidence + np.log(toxic_share / (1 - toxic_share)), SILENT_ODDS)
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         toxic_share = np.clip(posterior.mean(), 0.001, 0.999)
         weight = np.stack([posterior, 1 - posterior])
-        rates = (weight @ votes + PRIOR * known) / (weight.sum(axis=1, keepdims=True) + PRIOR)
+        rates = (weight @ votes + prior * known) / (weight.sum(axis=1, keepdims=True) + prior)
         rest = votes - np.outer(posterior, rates[0]) - np.outer(1 - posterior, rates[1])
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
         correlation = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
