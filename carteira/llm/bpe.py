@@ -35,7 +35,7 @@ from carteira.llm import text as tx
 # the first ones, as common words come early.
 CACHED_PIECES, KEPT_PIECES = 200_000, 60_000
 # Text handled per array step, and so the size of an output batch.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 2 << 20
 # Letters of the pieces that are merged together as one matrix.
 MATRIX_WIDTHS = (8, 16, 32)
 

@@ -148,7 +148,7 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         if part == 1:
             # The key is the whole string's, so all starts that share it are equal, also within one run.
             shared = runs.groupBy("key").agg(F.sum("starts").alias("total")).where("total > 1").select("key")
-            found.append(runs.join(shared, "key").select("id", "code", "start", "starts"))
+            found.append(runs.join(shared, "key", "left_semi").select("id", "code", "start", "starts"))
             break
         extra = ["data"] if step else []
         place = F.struct("id", "code", "start", "starts", *extra)
@@ -156,7 +156,7 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             F.count(F.lit(1)).alias("copies"), F.min(place).alias("place"), F.max("again").alias("again")
         )
         copied = distinct.where("copies > 1").select("key", "digest")
-        found.append(runs.join(copied, ["key", "digest"]).select("id", "code", "start", "starts"))
+        found.append(runs.join(copied, ["key", "digest"], "left_semi").select("id", "code", "start", "starts"))
         variants = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("variants"), F.max("again").alias("again"))
         variants = variants.where("variants > 1 or again").drop("again")
         alike = distinct.join(variants, "key").select("key", "variants", "place.*")
@@ -192,15 +192,15 @@ def _merged(starts: pd.Series, sizes: pd.Series) -> pd.Series:
     return pd.Series([None if s is None else _merge(s, n) for s, n in zip(starts, sizes)], dtype=object)
 
 
-@F.pandas_udf(BinaryType())
-def _without(data: pd.Series, bounds: pd.Series) -> pd.Series:
+def _cut(text: bytes, runs: np.ndarray) -> bytes:
     """The bytes outside the given runs."""
+    edges = [0, *runs.tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
-    def cut(text: bytes, runs: np.ndarray) -> bytes:
-        edges = [0, *runs.tolist(), len(text)]
-        return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
-    return pd.Series([d if b is None else cut(d, b) for d, b in zip(data, bounds)], dtype=object)
+@F.pandas_udf(BinaryType())
+def _without(data: pd.Series, bounds: pd.Series) -> pd.Series:
+    return pd.Series([d if b is None else _cut(d, b) for d, b in zip(data, bounds)], dtype=object)
 
 
 def _coded_words(text: bytes) -> tuple[np.ndarray, ...]:
@@ -227,9 +227,9 @@ def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), codes], ["id", "code", "data"])
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _text_bounds(data: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
-    """The maximal runs of spans of codes, as places in the text; words that are covered in part stay."""
+@F.pandas_udf(BinaryType())
+def _without_codes(data: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
+    """The texts without the words that spans of codes cover; words that are covered in part stay."""
 
     def place(text: bytes, runs: np.ndarray) -> np.ndarray:
         begins, ends, long, places = _coded_words(text)
@@ -239,11 +239,11 @@ def _text_bounds(data: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Ser
         right = np.where(long[last], begins[last] + covered, np.where(covered == CODE, ends[last], begins[last]))
         return np.stack([left, right], axis=1).ravel()
 
-    return pd.Series([None if s is None else place(d, _merge(s, n)) for d, s, n in zip(data, starts, sizes)], dtype=object)
+    return pd.Series([None if s is None else _cut(d, place(d, _merge(s, n))) for d, s, n in zip(data, starts, sizes)], dtype=object)
 
 
 def _with_bounds(docs: DataFrame, id_col: str, text_col: str, words: int | None = None) -> DataFrame:
-    """``row`` (all columns), ``id``, ``data`` and ``bounds`` (null if nothing is removed)."""
+    """``row`` (all columns), ``id``, ``data`` and ``found``: bounds of removed bytes or spans of word codes, null if there are none."""
     data = F.coalesce(docs[text_col].cast("string"), F.lit("")).cast("binary")
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"), data.alias("data"))
     keyed = keyed.withColumn("code", F.xxhash64("data"))
@@ -257,8 +257,7 @@ def _with_bounds(docs: DataFrame, id_col: str, text_col: str, words: int | None
     found = F.col("spans") if words else _merged("spans.start", "spans.size")
     spans = spans.select(F.col("id").alias("of_id"), F.col("code").alias("of_code"), found.alias("found"))
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("code") == F.col("of_code"))
-    bounds = _text_bounds("data", "found.start", "found.size") if words else F.col("found")
-    return keyed.join(spans, same, "left").select("row", "id", "data", bounds.alias("bounds"))
+    return keyed.join(spans, same, "left").select("row", "id", "data", "found")
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -270,7 +269,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and ``kept`` (the remaining bytes).  A null text is empty.  The texts of
     repeated rows repeat each other.  Other columns are dropped.
     """
-    rows = _with_bounds(docs.select(id_col, text_col), id_col, text_col)
+    rows = _with_bounds(docs.select(id_col, text_col), id_col, text_col).withColumnRenamed("found", "bounds")
     return rows.select(
         F.col("id").alias(id_col),
         F.octet_length("data").cast("long").alias("n_bytes"),
@@ -292,5 +291,6 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``LONG_WORD`` bytes count as a word then.
     """
     rows = _with_bounds(docs, id_col, text_col, words)
-    text = F.when(F.col("bounds").isNull(), F.col("row")[text_col]).otherwise(readable(_without("data", "bounds")))
+    left = _without_codes("data", "found.start", "found.size") if words else _without("data", "found")
+    text = F.when(F.col("found").isNull(), F.col("row")[text_col]).otherwise(readable(left))
     return rows.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
