@@ -54,7 +54,8 @@ def write_tokens(docs: DataFrame, path: str, spec: str, id_col: str = "doc_id",
     ordered = rows.repartitionByRange("id", "code").sortWithinPartitions("id", "code").select("id", "text")
     written = ordered.mapInArrow(encode, f"id {kind}, part int, place long, n_tokens long, tokens array<int>")
     options = {
-        "orc.bloom.filter.columns": id_col, "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": str(GROUP_ROWS), "orc.stripe.size": str(STRIPE_BYTES)
+        "orc.bloom.filter.columns": id_col, "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": str(GROUP_ROWS), "orc.stripe.size": str(STRIPE_BYTES),
+        "compression": "lz4",  # run-length encoding has done most of the work
     }
     written.withColumnRenamed("id", id_col).write.options(**options).orc(path)
 
