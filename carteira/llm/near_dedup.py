@@ -7,6 +7,11 @@ by maximum and agrees between two sets about as often as they overlap.
 Documents that agree on all registers of a band are candidates.  Candidates are
 brought together in blocks, screened by the joint likelihood of their
 registers, and confirmed on the full sets.
+
+A large group of candidates is dealt into blocks twice, at random, which joins
+nearly all true copies at a cost that grows with the group.  Only bands whose
+documents are still apart after that are compared across all blocks, and there
+the largest part of a group is never compared with itself.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.llm import text as tx
@@ -74,6 +79,15 @@ def registers(runs: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """A 64-bit key of each band of each sketch."""
+    sketches = sketches.reshape(-1, BANDS, BAND_SIZE)
+    keys = np.arange(BANDS, dtype=np.uint64) * np.ones((len(sketches), 1), np.uint64)
+    for k in range(BAND_SIZE):
+        keys = tx.mix(keys * np.uint64(65536) + sketches[:, :, k])
+    return keys
+
+
 def _chance(x: np.ndarray) -> np.ndarray:
     """How likely a register is larger in one set, given that set's own part of the union."""
     return -np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE)
@@ -91,7 +105,7 @@ def likely_near(sketch: np.ndarray, size: int, others: np.ndarray, sizes: np.nda
 
 
 def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """For each document: id, code of its text, set size, a 128-bit name of the set, and its bands."""
+    """For each document: id, code and bytes of its text, set size, a 128-bit name of the set, and its bands."""
     for batch in batches:
         data, offsets = tx.flat(batch.column(2))
         for i, j in tx.spans(offsets, tx.CHUNK_BYTES):
@@ -104,55 +118,104 @@ def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                 starts = ends[:-1][full]
                 names[full, 0] = np.add.reduceat(tx.mix(runs), starts)
                 names[full, 1] = np.bitwise_xor.reduceat(tx.mix(runs + np.uint64(1)), starts)
-                sketches = registers(runs, np.append(starts, len(runs))).reshape(-1, BANDS, BAND_SIZE)
-                keys = np.arange(BANDS, dtype=np.uint64) * np.ones((len(starts), 1), np.uint64)
-                for k in range(BAND_SIZE):
-                    keys = tx.mix(keys * np.uint64(65536) + sketches[:, :, k])
-                bands[full] = keys
+                bands[full] = band_keys(registers(runs, np.append(starts, len(runs))))
             nodes = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), j - i, [None, pa.py_buffer(names.tobytes())])
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, (j - i + 1) * BANDS, BANDS, dtype=np.int32)), pa.array(bands.view(np.int64).ravel())
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i), pa.array(sizes), nodes.cast(pa.binary()), lists],
-                ["id", "code", "n_shingles", "node", "bands"],
+                [batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i), pa.array(np.diff(offsets[i : j + 1])), pa.array(sizes),
+                 nodes.cast(pa.binary()), lists],
+                ["id", "code", "size", "n_shingles", "node", "bands"],
             )
 
 
 def _links(table: pa.Table, words: int) -> pa.Table:
-    """A spanning forest of the confirmed links among a block's documents."""
+    """Confirmed links that join a block's documents, where ``part`` says which are joined already.
+
+    Only documents that share a band are compared, at the first band they
+    share, and only while nothing else has joined them.
+    """
     # In the order of names, so that most links lead to the least node of a group.
     table = table.sort_by("node").combine_chunks()
     nodes = table["node"].to_pylist()
-    data, offsets = tx.flat(table["text"])
-    runs, ends = shingle_sets(data, offsets, words)
-    sizes = np.diff(ends)
-    group = np.arange(len(nodes))
+    group = table["part"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
     links: list[tuple[bytes, bytes]] = []
-    if len(nodes) > 1:
-        sketches = registers(runs, ends)
+    if (group != group[0]).any():
+        data, offsets = tx.flat(table["text"])
+        runs, ends = shingle_sets(data, offsets, words)
+        sizes, sketches = np.diff(ends), registers(runs, ends)
+        bands = band_keys(sketches)
         _, runs = np.unique(runs, return_inverse=True)
         mark = np.zeros(len(runs) + 1, dtype=bool)
-        for i in range(len(nodes) - 1):
-            rest = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+
+        def near(i: int, rest: np.ndarray) -> np.ndarray:
+            """Those of ``rest`` whose sets overlap enough with that of ``i``."""
             least, most = np.minimum(sizes[i], sizes[rest]), np.maximum(sizes[i], sizes[rest])
             rest = rest[100 * least >= SHARE * most]
             if len(rest):
                 rest = rest[likely_near(sketches[i], sizes[i], sketches[rest], sizes[rest])]
             if not len(rest):
-                continue
+                return rest
             own = runs[ends[i] : ends[i + 1]]
             mark[own] = True
             at, bounds = tx.gather(ends[rest], sizes[rest])
             common = np.add.reduceat(mark[runs[at]], bounds[:-1], dtype=np.int64)
             mark[own] = False
-            for j in rest[100 * common >= SHARE * (sizes[i] + sizes[rest] - common)].tolist():
-                if group[j] != group[i]:
-                    group[group == group[j]] = group[i]
-                    links.append((nodes[i], nodes[j]))
+            return rest[100 * common >= SHARE * (sizes[i] + sizes[rest] - common)]
+
+        for band in range(BANDS):
+            order = np.argsort(bands[:, band], kind="stable")
+            keys = bands[order, band]
+            edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                bucket = order[a:b]
+                while len(bucket) > 1 and (group[bucket] != group[bucket[0]]).any():
+                    i, bucket = bucket[0], bucket[1:]
+                    rest = bucket[group[bucket] != group[i]]
+                    rest = rest[~(bands[rest, :band] == bands[i, :band]).any(axis=1)]
+                    for j in near(i, rest).tolist():
+                        if group[j] != group[i]:
+                            group[group == group[j]] = group[i]
+                            links.append((nodes[i], nodes[j]))
     return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
 
 
+def _blocks(count: str, size: str) -> Column:
+    """Blocks that so many candidates with so many bytes of text take."""
+    return F.ceil(F.greatest(F.col(count) / BLOCK_ROWS, F.col(size) / BLOCK_BYTES, F.lit(1)))
+
+
+def _dealt_at_random(candidates: DataFrame) -> DataFrame:
+    """Candidates (``node``, ``root``, ``blocks``) with the block they are compared in, two for those of large groups."""
+    deals = F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    dealt = candidates.withColumn("deal", deals).withColumn("part", F.col("node"))
+    own = F.pmod(F.xxhash64("node", "deal"), "blocks")
+    return dealt.withColumn("place", F.struct("root", F.col("deal").cast("long").alias("i"), own.alias("j")))
+
+
+def _dealt_in_pairs(apart: DataFrame) -> DataFrame:
+    """Candidates (``node``, ``root``, ``part``) with all pairs of blocks that may link two parts of a group.
+
+    A group's largest part has blocks of its own, which meet only those of the
+    other parts.
+    """
+    parts = apart.groupBy("root", "part").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    groups = parts.groupBy("root").agg(
+        F.max(F.struct("n", "size", "part")).alias("main"), F.sum("n").alias("all_n"), F.sum("size").alias("all_size")
+    )
+    groups = groups.select(
+        "root", F.col("main.part").alias("main"), F.col("main.n").alias("n"), F.col("main.size").alias("main_size"),
+        (F.col("all_n") - F.col("main.n")).alias("other_n"), (F.col("all_size") - F.col("main.size")).alias("other_size"),
+    ).select("root", "main", _blocks("other_n", "other_size").alias("others"), _blocks("n", "main_size").alias("mains"))
+    dealt = apart.join(groups, "root").withColumn("is_main", F.col("part") == F.col("main"))
+    code = F.xxhash64("node")
+    own = F.when(F.col("is_main"), F.col("others") + F.pmod(code, "mains")).otherwise(F.pmod(code, "others"))
+    last = F.when(F.col("is_main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return dealt.withColumn("place", F.struct("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
     """The group of near copies that each document belongs to.
 
@@ -164,39 +227,47 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     belong to one group.  Other columns are dropped.
 
     Documents with equal sets are one node throughout, so many copies cost one
-    comparison.  A group of candidates is compared in pairs of blocks of
-    bounded size, whatever the size of the group.
+    comparison.  Texts are compared in blocks of bounded size, whatever the size
+    of a group.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.select("id", F.xxhash64("text").alias("code"), "text")
     kind = rows.schema["id"].dataType.simpleString()
     sketched = rows.mapInArrow(
-        lambda batches: _sketched(batches, words), f"id {kind}, code long, n_shingles long, node binary, bands array<long>"
+        lambda batches: tx.returned(_sketched(batches, words)),
+        f"id {kind}, code long, size long, n_shingles long, node binary, bands array<long>",
     ).checkpoint()
 
     # One document stands for all that have its set.
     sets = sketched.where("n_shingles > 0").groupBy("node").agg(
-        F.min("id").alias("least_id"), F.min(F.struct("id", "code")).alias("doc"), F.first("bands").alias("bands")
+        F.min("id").alias("least_id"), F.min(F.struct("id", "code", "size")).alias("doc"), F.first("bands").alias("bands")
     )
     bands = sets.select("node", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     near = components(bands.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
-    # The texts of all candidates, each group in pairs of blocks.
     candidates = near.select("node", "root").union(near.select(F.col("root").alias("node"), "root").distinct())
-    wanted = candidates.join(sets.select("node", "doc"), "node").select("node", "root", "doc.*")
-    texts = rows.withColumnsRenamed({"id": "own_id", "code": "own_code"})
-    texts = texts.join(wanted, (F.col("own_code") == F.col("code")) & F.col("own_id").eqNullSafe(F.col("id")))
-    texts = texts.select("root", "node", "text")
-    sizes = texts.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("size"))
-    blocks = sizes.select("root", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("size") / BLOCK_BYTES)).alias("blocks"))
-    dealt = texts.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pairs = dealt.withColumn("other", others).select(
-        "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text"
-    )
-    links = pairs.groupBy("root", "i", "j").applyInArrow(lambda table: _links(table, words), "a binary, b binary")
-    groups = components(links)
+    candidates = candidates.join(sets.select("node", "doc"), "node").select("node", "root", "doc.*")
+    groups = candidates.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"))
+    candidates = candidates.join(groups.select("root", _blocks("n", "bytes").alias("blocks")), "root").checkpoint()
+
+    def linked(dealt: DataFrame) -> DataFrame:
+        """Links among the texts of each ``place``."""
+        texts = rows.withColumnsRenamed({"id": "own_id", "code": "own_code"})
+        same = (F.col("own_code") == F.col("code")) & F.col("own_id").eqNullSafe(F.col("id"))
+        blocks = texts.join(dealt, same).select("place", "node", "part", "text").groupBy("place")
+        return blocks.applyInArrow(lambda table: _links(table, words), "a binary, b binary")
+
+    groups = components(linked(_dealt_at_random(candidates)))
+    large = candidates.where("blocks > 1")
+    if not large.isEmpty():
+        # Bands whose documents are still in several parts.
+        large = large.join(groups.select("node", F.col("root").alias("part")), "node", "left").withColumn("part", F.coalesce("part", "node"))
+        held = bands.join(large.select("node", "part"), "node")
+        mixed = held.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
+        apart = large.join(held.join(mixed, "band", "left_semi"), "node", "left_semi").checkpoint()
+        known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        groups = components(known.union(linked(_dealt_in_pairs(apart))))
 
     # Back to documents: the smallest id of each component.
     rooted = sets.select("node", "least_id").join(groups, "node", "left").select(

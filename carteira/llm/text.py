@@ -7,6 +7,7 @@ maximal runs of bytes other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,23 @@ POWERS = np.cumprod(np.full(2 * CHUNK_BYTES, STEP, dtype=np.uint64))
 INVERSES = np.cumprod(np.full(2 * CHUNK_BYTES, pow(STEP, -1, 2**64), dtype=np.uint64))
 
 
+# The C library's way to return freed memory; not every one has it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)
+
+
+def returned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; after the last, freed memory goes back to the system.
+
+    Worker processes wait for their next task with what they have ever taken,
+    which adds up over the steps of a long job.
+    """
+    try:
+        yield from batches
+    finally:
+        pa.default_memory_pool().release_unused()
+        _trim(0)
+
+
 def flat(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and its n + 1 offsets; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):

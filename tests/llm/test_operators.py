@@ -293,6 +293,38 @@ def test_resampling_prefers_the_wanted_kind(spark):
     assert len(got) == 402 and len(chosen) == 201 and sum(i % 2 for i in chosen) > 190
 
 
+def test_near_copies_in_groups_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 4)
+    rng = random.Random(11)
+    rows = []
+    for family in range(4):
+        text = [f"f{family}w{i}" for i in range(120)]
+        for _ in range(30):  # versions drift apart: neighbours are near copies, the first and the last are not
+            if rng.random() < 0.7:
+                text = list(text)
+                for _ in range(rng.choice([1, 2, 6])):
+                    text[rng.randrange(120)] = f"x{rng.random()}"
+            rows.append((len(rows), " ".join(text)))
+    sets = [{tuple(w[k : k + 4]) for k in range(117)} for w in (t.split() for _, t in rows)]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(set(group)) > 4
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+
+
+def test_only_parts_that_may_meet_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 10)
+    rows = [("r", f"n{i}".encode(), b"large" if i < 1000 else b"small", 1) for i in range(1005)]
+    dealt = near_dedup._dealt_in_pairs(spark.createDataFrame(rows, "root string, node binary, part binary, size long"))
+    # One block of others: each of the large part goes there once, and the others to each of its 100 blocks and to themselves.
+    assert dealt.count() == 1000 + 5 * 101
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = {r["node"]: r["root"] for r in graph.components(spark.createDataFrame(edges, "a long, b long")).collect()}
