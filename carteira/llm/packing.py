@@ -138,6 +138,6 @@ def pack_documents(
             yield batch_of(rest)
 
     out = rows.mapInArrow(
-        pack, f"id {kind}, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
+        lambda batches: tx.returned(pack(batches)), f"id {kind}, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
     )
     return out.withColumnRenamed("id", id_col)

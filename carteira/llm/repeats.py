@@ -78,7 +78,9 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int, with_
 def _key_runs(rows: DataFrame, length: int, anchor: int, kind: str, with_bytes: bool) -> DataFrame:
     """``_cut_runs`` of all rows."""
     schema = RUN.format(kind=kind) + (", data binary" if with_bytes else "")
-    return rows.select("id", "code", "base", "data").mapInArrow(lambda batches: _cut_runs(batches, length, anchor, with_bytes), schema)
+    return rows.select("id", "code", "base", "data").mapInArrow(
+        lambda batches: tx.returned(_cut_runs(batches, length, anchor, with_bytes)), schema
+    )
 
 
 def _sort_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -170,7 +172,9 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         alike = alike.checkpoint()
         few = alike.where(F.col("variants") <= MOST_RUNS).select("id", "code", "start", "starts", "key", "data")
         ordered = few.repartition("key").sortWithinPartitions("key")
-        found.append(ordered.mapInArrow(lambda batches: _sort_blocks(batches, length), f"id {kind}, code long, start int, starts int"))
+        found.append(ordered.mapInArrow(
+            lambda batches: tx.returned(_sort_blocks(batches, length)), f"id {kind}, code long, start int, starts int"
+        ))
         rows = alike.where(F.col("variants") > MOST_RUNS).select("id", "code", F.col("start").alias("base"), "data")
     out = found[0]
     for more in found[1:]:
@@ -251,7 +255,7 @@ def _with_bounds(docs: DataFrame, id_col: str, text_col: str, words: int | None
     if words:
         # Written once, so that no task codes words and looks for repeats at the same time.
         kind = texts.schema["id"].dataType.simpleString()
-        texts, length = texts.mapInArrow(_with_codes, f"id {kind}, code long, data binary").checkpoint(), CODE * words
+        texts, length = texts.mapInArrow(lambda batches: tx.returned(_with_codes(batches)), f"id {kind}, code long, data binary").checkpoint(), CODE * words
     span = F.struct("start", (F.col("starts") + length - 1).alias("size"))
     spans = repeated_starts(texts, length).groupBy("id", "code").agg(F.collect_list(span).alias("spans"))
     found = F.col("spans") if words else _merged("spans.start", "spans.size")

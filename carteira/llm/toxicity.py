@@ -182,7 +182,7 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], ["id", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    scored = rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, score double")
+    scored = rows.mapInArrow(lambda batches: tx.returned(score(batches)), f"id {rows.schema['id'].dataType.simpleString()}, score double")
     return scored.withColumnRenamed("id", id_col)
 
 
