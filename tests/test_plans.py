@@ -9,7 +9,7 @@ from carteira.operators import windows as W
 from carteira.operators.history import repaired_history
 from carteira.operators.payloads import triage_payloads
 from carteira.operators.refine import refine_current
-from carteira.plans import batch
+from carteira.plans import batch, jobs
 from carteira.schemas import RAW
 from carteira.sources import raw_scan
 from carteira.sources import tables as T
@@ -86,3 +86,11 @@ def test_arrivals_read_only_the_directories_of_their_dates(spark, sf001, scratch
 
 def test_repairing_shuffles_each_snapshot_once(spark, sf001):
     assert _plan(repaired_history(T.refined(spark, sf001))).count("Exchange") == 1
+
+
+def test_changed_days_are_found_without_reading_values(spark, sf001, scratch):
+    T.refined(spark, sf001).limit(50).write.partitionBy("data_pregao").parquet(f"{scratch}/refined")
+    refined = spark.read.parquet(f"{scratch}/refined")
+    assert re.search(r"ReadSchema: struct<>", _formatted(jobs.days_and_files(refined)))
+    whole = _formatted(jobs.days_and_files(T.refined(spark, sf001)))
+    assert re.search(r"ReadSchema: struct<data_pregao:date>", whole)

@@ -31,14 +31,24 @@ def refined_rows(spark, rows):
 
 
 def test_late_and_republished_days_count(spark, scratch):
-    first = [("A", "1.000", 10), ("A", "3.000", 12), ("B", "2.000", 12)]
-    late = [*first, ("A", "8.000", 11)]
-    changed = [("A", "1.000", 10), ("A", "4.000", 12), ("A", "8.000", 11), ("C", "1.000", 12)]
-    for rows in (first, late, late, changed):
-        refined = refined_rows(spark, rows)
+    versions = (
+        [("A", "1.000", 10), ("A", "3.000", 12), ("B", "2.000", 12), (None, "7.000", 13)],
+        [],
+        [("A", "8.000", 11)],
+        [("A", "4.000", 12), ("C", "1.000", 12)],
+    )
+    marks = []
+    for rows in versions:
+        if rows:
+            write_partitions(refined_rows(spark, rows), f"{scratch}/refined", ["data_pregao"])
+        refined = spark.read.schema(REFINED).parquet(f"{scratch}/refined")
+        marks.append({tuple(r) for r in jobs.days_and_files(refined).collect()})
         got = {r["nome_acao"]: r["percentual_participacao_acao_mean"] for r in jobs.fold_stock_stats(spark, refined, f"{scratch}/state").collect()}
-        expected = {r["nome_acao"]: r["percentual_participacao_acao_mean"] for r in A.stock_stats(refined).collect()}
+        expected = {r["nome_acao"]: r["percentual_participacao_acao_mean"] for r in A.stock_stats(refined).where("nome_acao is not null").collect()}
         assert got == pytest.approx(expected)
+    # Only the days that were just published get another mark.
+    changed = [{day.day for day, _ in new - old} for old, new in zip(marks, marks[1:])]
+    assert changed == [set(), {11}, {12}]
 
 
 def test_each_batch_keeps_its_rejects(spark, scratch):
