@@ -10,6 +10,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from carteira.operators import composition
 from carteira.operators.composition import index_overlap, index_turnover
 from carteira.operators.history import missing_snapshot_days, repaired_history
 from carteira.operators.profile import profile_columns
@@ -173,3 +174,17 @@ def test_timeline_of_a_stock_over_indexes(spark):
     ]
     with pytest.raises(ValueError):
         ticker_timeline(rows, 0)
+
+
+def test_overlap_is_the_same_in_small_blocks_of_pairs(spark, monkeypatch):
+    rows = [
+        (f"I{i}", f"T{t}", dt.date(2024, 5, d), D(1 + (i * t + d) % 7))
+        for i in range(7) for t in range(1 + i % 3, 6) for d in range(1, 5) if (i + d) % 4
+    ]
+    refined = spark.createDataFrame(
+        rows, "index_code STRING, codigo_bovespa STRING, data_pregao DATE, percentual_participacao_acao DECIMAL(18,3)"
+    )
+    batches = composition.compositions(refined).toArrow().to_batches()
+    whole = [r for b in composition._overlaps(iter(batches)) for r in b.to_pylist()]
+    monkeypatch.setattr(composition, "PAIRS_AT_ONCE", 14)
+    assert len(whole) == 21 and [r for b in composition._overlaps(iter(batches)) for r in b.to_pylist()] == whole

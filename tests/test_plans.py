@@ -94,3 +94,7 @@ def test_changed_days_are_found_without_reading_values(spark, sf001, scratch):
     assert re.search(r"ReadSchema: struct<>", _formatted(jobs.days_and_files(refined)))
     whole = _formatted(jobs.days_and_files(T.refined(spark, sf001)))
     assert re.search(r"ReadSchema: struct<data_pregao:date>", whole)
+
+
+def test_indexes_are_compared_without_joining_their_dates(spark, sf001):
+    assert "Join" not in _plan(batch.index_overlap(spark, sf001))
