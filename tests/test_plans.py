@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from carteira.functions.dates import trade_date
 from carteira.operators import windows as W
 from carteira.operators.history import repaired_history
@@ -11,6 +13,7 @@ from carteira.operators.payloads import triage_payloads
 from carteira.operators.refine import refine_current
 from carteira.plans import batch, jobs
 from carteira.schemas import RAW
+from carteira.sinks.partitions import parallel_partition_writes
 from carteira.sources import raw_scan
 from carteira.sources import tables as T
 from carteira.streaming.jobs import rows_of_dates
@@ -98,3 +101,10 @@ def test_changed_days_are_found_without_reading_values(spark, sf001, scratch):
 
 def test_indexes_are_compared_without_joining_their_dates(spark, sf001):
     assert "Join" not in _plan(batch.index_overlap(spark, sf001))
+
+
+def test_current_rows_of_a_day_share_a_task_so_that_writing_needs_no_shuffle(spark, sf001):
+    with parallel_partition_writes(spark):
+        rows = refine_current(T.raw(spark, sf001)).withColumn("task", F.spark_partition_id())
+        tasks = {(r["data_pregao"], r["task"]) for r in rows.select("data_pregao", "task").distinct().collect() if r["data_pregao"]}
+    assert len(tasks) == len({day for day, _ in tasks}) and len({task for _, task in tasks}) > 1
