@@ -194,6 +194,15 @@ def _dealt_at_random(candidates: DataFrame) -> DataFrame:
     return dealt.withColumn("place", F.struct("root", F.col("deal").cast("long").alias("i"), own.alias("j")))
 
 
+def _with_bands(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row for each band of each candidate: ``node``, ``part`` and ``band``.
+
+    A document meets its list of bands once, and the list is unfolded after that.
+    """
+    listed = candidates.select("node", "part").join(sets.select("node", "bands"), "node")
+    return listed.select("node", "part", F.explode("bands").alias("band"))
+
+
 def _dealt_in_pairs(apart: DataFrame) -> DataFrame:
     """Candidates (``node``, ``root``, ``part``) with all pairs of blocks that may link two parts of a group.
 
@@ -263,7 +272,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not large.isEmpty():
         # Bands whose documents are still in several parts.
         large = large.join(groups.select("node", F.col("root").alias("part")), "node", "left").withColumn("part", F.coalesce("part", "node"))
-        held = bands.join(large.select("node", "part"), "node")
+        held = _with_bands(large, sets)
         mixed = held.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
         apart = large.join(held.join(mixed, "band", "left_semi"), "node", "left_semi").checkpoint()
         known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))

@@ -325,6 +325,15 @@ def test_only_parts_that_may_meet_are_compared(spark, monkeypatch):
     assert dealt.count() == 1000 + 5 * 101
 
 
+def test_candidates_meet_their_bands_before_these_are_unfolded(spark):
+    sets = spark.createDataFrame([(b"a", [1, 2, 3]), (b"b", [3, 4, 5])], "node binary, bands array<long>")
+    candidates = spark.createDataFrame([(b"a", b"p", 7)], "node binary, part binary, size long")
+    banded = near_dedup._with_bands(candidates, sets)
+    assert sorted(map(tuple, banded.collect())) == [(b"a", b"p", band) for band in (1, 2, 3)]
+    plan = banded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join Inner")
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = {r["node"]: r["root"] for r in graph.components(spark.createDataFrame(edges, "a long, b long")).collect()}
