@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,12 @@ def test_refined_table_with_chosen_partitions(spark, scratch):
         table = jobs.publish_refined(spark, rows, "by_name", "refined", f"{scratch}/table", ["data_pregao", "codigo_bovespa"])
     got = {r["codigo_bovespa"]: r["percentual_participacao_acao"] for r in table.collect()}
     assert got == {"A": Decimal("2.000"), "B": Decimal("1.000")}
+
+
+def test_partition_files_stand_alone(spark, scratch):
+    rows = spark.range(40).withColumn("day", F.col("id") % 4)
+    for _ in range(2):  # into an empty folder, then over its days
+        write_partitions(rows, f"{scratch}/days", ["day"])
+    assert {path.suffix for path in Path(f"{scratch}/days").glob("day=*/*")} == {".parquet"}
+    assert spark.read.parquet(f"{scratch}/days").count() == 40
+    assert spark.conf.get("fs.file.impl", None) is None
