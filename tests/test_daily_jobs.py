@@ -72,6 +72,23 @@ def test_daily_run_refines_the_touched_days_whole(spark, scratch, database):
     assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {database}.raw").collect()] == ["ano=2024/mes=05/dia=01/index_code=IBX"]
 
 
+def test_daily_run_leaves_directories_of_other_days_alone(spark, scratch, database):
+    def landed(month, number, ticker):
+        return None, ticker, "ACME", "ON", "1,0", "1,0", "5", "IDIV", "2024", month, number
+
+    rows = [landed("05", "01", "PAD3"), landed("5", "1", "BARE3"), landed("5", "01", "HALF3"), landed("05", "10", "TEN3")]
+    write_partitions(spark.createDataFrame(rows, RAW_FILE), f"{scratch}/raw", RAW_LAYOUT)
+    # A day in another layout, which fails any read that lists it.
+    spark.range(1).write.parquet(f"{scratch}/raw/ano=2023/week=7")
+    names = (database, "raw"), (database, "refined")
+    fetched = spark.createDataFrame([payload(1, "2024-05-01", [("NEW3", "7,5")])], PAYLOADS)
+    out = jobs.refresh_from_payloads(spark, fetched, f"{scratch}/raw", f"{scratch}/rejected", f"{scratch}/ledger", *names, f"{scratch}/refined")
+    assert listing(out, "codigo_bovespa", "mes", "dia") == [(t, "05", "01") for t in ("BARE3", "HALF3", "NEW3", "PAD3")]
+    nothing = spark.createDataFrame([(2, "IBX", day("2024-05-10"), dt.datetime(2024, 5, 10), "{broken")], PAYLOADS)
+    again = jobs.refresh_from_payloads(spark, nothing, f"{scratch}/raw", f"{scratch}/rejected", f"{scratch}/ledger", *names, f"{scratch}/refined")
+    assert listing(again, "codigo_bovespa") == [("BARE3",), ("HALF3",), ("NEW3",), ("PAD3",)]
+
+
 def test_repair_keeps_the_latest_version_under_its_own_date(spark, scratch, database):
     twice = refined_row("AAA3", 2, "2024-05-01", stamped="2024-05-03")
     no_date = refined_row("BAD3", 1, "2024-02-30", stamped="2024-03-01")
