@@ -15,8 +15,8 @@ from carteira.operators import aggregates as A
 from carteira.operators.audits import refined_raw_reconciliation
 from carteira.operators.payloads import triage_payloads
 from carteira.plans import jobs
-from carteira.schemas import ARRIVAL_EVENTS, PAYLOADS, RAW, REFINED
-from carteira.sinks.partitions import write_partitions
+from carteira.schemas import ARRIVAL_EVENTS, PAYLOADS, RAW, RAW_FILE, REFINED
+from carteira.sinks.partitions import RAW_LAYOUT, write_partitions
 from carteira.sources import tables as T
 
 
@@ -133,3 +133,20 @@ def test_partition_files_stand_alone(spark, scratch):
     assert {path.suffix for path in Path(f"{scratch}/days").glob("day=*/*")} == {".parquet"}
     assert spark.read.parquet(f"{scratch}/days").count() == 40
     assert spark.conf.get("fs.file.impl", None) is None
+
+
+def test_landed_folder_is_listed_in_few_tasks(spark, scratch):
+    context = spark.sparkContext
+    indexes = max(40, 5 * context.defaultParallelism)
+    # Made-up rows: one day of many indexes.
+    rows = [(None, "ABCD3", None, None, "1,0", None, "5", f"I{n}", "2025", "07", "10") for n in range(indexes)]
+    write_partitions(spark.createDataFrame(rows, RAW_FILE).coalesce(8), f"{scratch}/raw", RAW_LAYOUT, grouped=True)
+    context.setJobGroup(scratch, "listing")
+    try:
+        landed = jobs.read_landed(spark, f"{scratch}/raw")
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert landed.count() == indexes
